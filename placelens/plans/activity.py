@@ -12,6 +12,36 @@ from placelens.plans import chains
 from placelens.plans.workspace import Workspace
 from placelens.sources import slices
 
+from placelens.plans.sql import fragments as sqlf
+
+# DuckDB statements of what the activity jobs return (tests compare the jobs with them).
+BLOCK_HOURLY_COUNTS_SQL = f"WITH {sqlf.HOURLY} SELECT geoblkid, uid, dt, hour, reqcnt FROM hourly"
+BLOCK_DAILY_ROLLUP_SQL = f"WITH {sqlf.HOURLY}, {sqlf.DAILY} SELECT * FROM daily"
+BLOCK_WEEKLY_ROLLUP_SQL = f"WITH {sqlf.HOURLY}, {sqlf.DAILY}, {sqlf.WEEKLY} SELECT * FROM weekly"
+BLOCK_SNAPSHOT_SQL = f"WITH {sqlf.ACTIVITY} SELECT * FROM snap"
+BLOCK_STATS_SQL = f"WITH {sqlf.ACTIVITY} SELECT * FROM st"
+WEEK_SUPPLY_SQL = f"WITH {sqlf.ACTIVITY} SELECT * FROM sup"
+BLOCK_USER_LISTS_SQL = (f"WITH {sqlf.HOURLY}, {sqlf.DAILY} SELECT geoblkid, "
+                        "coalesce(string_agg(uid, '|' ORDER BY uid COLLATE \"C\") FILTER (WHERE uid IS NOT NULL), '') "
+                        "AS uids FROM daily WHERE dt = DATE '2016-05-10' GROUP BY geoblkid")
+LEAN_REQUEST_BACKFILL_SQL = ("SELECT r_timestamp, pub_id, tsrc_id, latitude AS lat, longitude AS lon, uid, "
+                             "is_repeated_user, too_freq_uid, cntry, dt, hour FROM pings "
+                             "WHERE cntry = 'us' AND loc_score = 'tll'")
+TRUSTED_PINGS_SQL = ("SELECT * FROM pings WHERE cntry = 'us' AND loc_score = 'tll' "
+                     "AND is_repeated_user = true AND too_freq_uid = false")
+BACKFILL_GAP_REPORT_SQL = ("SELECT 'us' AS cntry, CAST(d AS DATE) AS dt, CAST(h AS INTEGER) AS hour "
+                           "FROM range(DATE '2016-05-01', DATE '2016-06-01', INTERVAL 1 DAY) t(d), range(24) u(h) "
+                           "WHERE NOT EXISTS (SELECT 1 FROM pings WHERE cntry = 'us' AND pings.dt = CAST(d AS DATE) "
+                           "AND pings.hour = h)")
+LOCATE_FIRST_SQL = ("WITH pt AS (SELECT row_number() OVER () AS rid, request_id, latitude, longitude, "
+                    "longitude AS px, latitude AS py FROM pings), " + sqlf.layer("block_shapes", "blk") + ", "
+                    + sqlf.hits("pt", "blk", "bh") + " SELECT pt.request_id, pt.latitude, pt.longitude, "
+                    "coalesce(min(bh.polygon_id), -1) AS polygon_id FROM pt LEFT JOIN bh USING (rid) "
+                    "GROUP BY pt.rid, pt.request_id, pt.latitude, pt.longitude")
+CONFIDENCE_BANDS_SQL = ("SELECT request_id, sl_adjusted_confidence, CASE WHEN sl_adjusted_confidence > 94 "
+                        "THEN '95+' WHEN sl_adjusted_confidence = 94 THEN '94' WHEN sl_adjusted_confidence = 93 "
+                        "THEN '93' WHEN sl_adjusted_confidence < 93 THEN '92-' END AS band FROM pings")
+
 
 def trusted_pings(spark: SparkSession, root: str) -> DataFrame:
     """Pings that visit detection trusts, all columns."""

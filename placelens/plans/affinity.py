@@ -12,6 +12,26 @@ from placelens.operators import trimming as trim
 from placelens.plans import chains
 from placelens.plans.workspace import Workspace
 
+from placelens.plans.sql import fragments as sqlf
+
+# DuckDB statements of what the affinity jobs return.
+COVERAGE_SCORES_SQL = (f"WITH {sqlf.AFFINITY}, c AS (SELECT poiid, geoblkid, CAST(v AS DOUBLE) / t AS score, "
+                       "row_number() OVER (PARTITION BY poiid ORDER BY v DESC, geoblkid) AS rank "
+                       "FROM cnt JOIN tot USING (poiid) WHERE t > 20 AND v > 1) SELECT * FROM c WHERE rank <= 50")
+CONTRAST_SCORES_SQL = (f"WITH {sqlf.AFFINITY}, k AS (SELECT * FROM okev WHERE v > 1 AND u > 20), "
+                       "c AS (SELECT brandid, poiid, geoblkid, con / max(con) OVER (PARTITION BY poiid) AS score, "
+                       "row_number() OVER (PARTITION BY poiid ORDER BY con DESC, geoblkid) AS rank FROM k) "
+                       "SELECT * FROM c WHERE rank <= 50")
+CONTRAST_SCORES_FILTERED_SQL = (
+    f"WITH {sqlf.AFFINITY}, cand AS (SELECT * FROM okev WHERE v > 2 AND v > 0.01 * t AND u > 20), "
+    "b AS (SELECT poiid, max(cov) AS bestcov, max(con) AS best FROM cand GROUP BY poiid), "
+    "s AS (SELECT b.poiid, coalesce(max(c.con) FILTER (WHERE c.con < b.best), b.best) AS second "
+    "FROM b JOIN cand c USING (poiid) GROUP BY b.poiid, b.best), "
+    "k AS (SELECT c.*, c.con / b.best AS score FROM cand c JOIN b USING (poiid) JOIN s USING (poiid) "
+    "WHERE c.cov > 0.10 * b.bestcov AND c.con > 0.15 * s.second), "
+    "r AS (SELECT brandid, poiid, geoblkid, score, row_number() OVER (PARTITION BY poiid ORDER BY con DESC, "
+    "geoblkid) AS rank FROM k) SELECT * FROM r WHERE rank <= 50")
+
 
 def brand_loyal_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Loyal (store, device) pairs with the store's brand."""

@@ -9,6 +9,14 @@ from placelens.operators import response as resp
 from placelens.plans import chains
 from placelens.plans.workspace import Workspace
 
+from placelens.plans.sql import fragments as sqlf
+
+# DuckDB statements of what the ad-response jobs return.
+IMPRESSION_FACTS_SQL = f"WITH {sqlf.RESPONSE} SELECT * FROM facts"
+LANDUSE_TAGGING_SQL = f"WITH {sqlf.RESPONSE} SELECT * FROM tagged"
+LANDUSE_RESPONSE_SQL = (f"WITH {sqlf.RESPONSE} SELECT country, local_hour AS hour, cat, count(*) AS imps, "
+                        "avg(ctr) AS ctr, avg(sar) AS sar FROM tagged GROUP BY ALL")
+
 LOGS = ("ad_tracking", "ad_details", "ad_requests")
 
 

@@ -10,6 +10,20 @@ from placelens.plans import chains
 from placelens.plans.workspace import Workspace
 from placelens.sources.text import export_tsv
 
+from placelens.plans.sql import fragments as sqlf
+
+# DuckDB statements of what the targeting jobs return.
+BRAND_BLOCK_STATS_SQL = f"WITH {sqlf.TARGETING} SELECT * FROM bbs"
+POI_BLOCK_STATS_SQL = f"WITH {sqlf.TARGETING} SELECT * FROM pbs"
+ELIGIBLE_BLOCKS_SQL = f"WITH {sqlf.TARGETING} SELECT * FROM el"
+CUMULATIVE_REACH_SQL = f"WITH {sqlf.TARGETING} SELECT * FROM cr"
+BRAND_REACH_REPORT_SQL = CUMULATIVE_REACH_SQL
+TARGET_FEED_SQL = (f"WITH {sqlf.TARGETING}, pts AS (SELECT p.brandid, p.poiid, p.geoblkid, p.fencetype, "
+                   "cr.aggreqpct FROM pbs p JOIN cr USING (brandid, geoblkid, fencetype)), "
+                   "own AS (SELECT brandid, geoblkid, min(poiid) AS poiid FROM pts GROUP BY ALL) "
+                   "SELECT poiid, geoblkid, min(ceil(aggreqpct * 0.75 * 100000.0) * 0.00001) AS score "
+                   "FROM pts SEMI JOIN own USING (brandid, geoblkid, poiid) GROUP BY ALL")
+
 
 def brand_block_stats(spark: SparkSession, root: str) -> DataFrame:
     """Distinct brand visitors and their requests per brand, block and fence type."""

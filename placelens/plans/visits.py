@@ -9,6 +9,17 @@ from placelens.operators import visits as vis
 from placelens.plans import chains
 from placelens.plans.workspace import Workspace
 
+from placelens.plans.sql import fragments as sqlf
+
+# DuckDB statements of what the visit jobs return.
+POI_VISITS_SQL = f"WITH {sqlf.VISITS} SELECT * FROM visits"
+POI_VISITORS_SQL = f"WITH {sqlf.VISITS} SELECT * FROM pv"
+BRAND_VISITORS_SQL = f"WITH {sqlf.VISITS} SELECT * FROM bv"
+POI_VISIT_COUNTS_DAILY_SQL = (f"WITH {sqlf.VISITS} SELECT poi, f.fencetype, dt, count(*) AS visits, "
+                              "count(DISTINCT uid) AS visitors FROM visits v JOIN (VALUES ('instore'), ('onlot')) "
+                              "f(fencetype) ON (f.fencetype = 'instore' AND v.instore = 1) OR "
+                              "(f.fencetype = 'onlot' AND v.onlot = 1) GROUP BY ALL")
+
 HISTORY_CHUNKS = (("2016-05-01", "2016-05-10"), ("2016-05-11", "2016-05-20"), ("2016-05-21", "2016-05-31"))
 
 
