@@ -1,0 +1,87 @@
+"""Laws the end-to-end jobs must keep, on the shared tables and the dirty copy."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from placelens.operators import targeting as tg
+from placelens.plans import activity, affinity, chains, feed, response, targeting, visits
+from placelens.plans.workspace import Workspace
+
+
+@pytest.fixture(scope="module")
+def ws(spark, sf001):
+    return Workspace.open(spark, sf001, "laws")
+
+
+def test_every_reach_block_appears_under_a_store(ws):
+    reach = chains.reach(ws)
+    pts = chains.poi_target_scores(ws)
+    assert reach.count() > 0
+    assert reach.join(pts, ["brandid", "geoblkid", "fencetype"], "left_anti").where(
+        F.col("brandid").isNotNull()).count() == 0
+
+
+def test_each_brand_block_once_in_target_feed(ws):
+    tf = chains.target_feed(ws)
+    pois = ws.table("pois")
+    per_block = tf.join(pois.select("poiid", "brandid"), "poiid").groupBy("brandid", "geoblkid").count()
+    assert tf.count() > 0 and per_block.where("count > 1").count() == 0
+
+
+def test_reach_never_falls_and_stays_within_one(ws):
+    rows = chains.reach(ws).orderBy("brandid", "fencetype", F.desc("score"), "geoblkid").collect()
+    prev = {}
+    for r in rows:
+        key = (r["brandid"], r["fencetype"])
+        assert r["aggreqpct"] <= 1.0 and r["aggreqpct"] >= prev.get(key, 0.0)
+        prev[key] = r["aggreqpct"]
+
+
+def test_rollups_conserve_requests(ws):
+    lean = chains.lean(ws)
+    kept = lean.where(~F.col("too_freq_uid")).count()
+    hourly = chains.hourly(ws).agg(F.sum("reqcnt")).first()[0]
+    daily = chains.daily(ws).agg(F.sum("reqcnt")).first()[0]
+    weekly = chains.weekly(ws).agg(F.sum("reqcnt")).first()[0]
+    snap = chains.snapshot(ws).agg(F.sum("reqcnt")).first()[0]
+    assert hourly == daily == weekly == snap <= kept
+
+
+def test_zero_threshold_selects_nothing_on_real_reach(ws, spark):
+    zero = spark.createDataFrame([(b, 0.0) for b in range(0, 1)], "brandid bigint, threshold double")
+    scaled = tg.scale_reach(chains.reach(ws))
+    thresholds = ws.table("pois").select("brandid").distinct().select("brandid", F.lit(0.0).alias("threshold"))
+    assert scaled.where("tscore <= 0").count() == 0
+    assert tg.select_targets(scaled, thresholds.unionByName(zero)).count() == 0
+
+
+def test_history_union_equals_whole_history(spark, sf001):
+    union = visits.visitor_history_union(spark, sf001)
+    whole = visits.poi_visitors(spark, sf001)
+    assert union.exceptAll(whole).count() == 0 and whole.exceptAll(union).count() == 0
+
+
+def test_lean_backfill_rerun_changes_nothing(spark, sf0001):
+    from placelens.operators import pings as pg
+    from placelens.sources import slices
+    ws1 = Workspace.open(spark, sf0001, "rerun")
+    src = ws1.table("pings")
+    path = ws1.path("lean")
+    first = slices.backfill(src, pg.lean_requests, "2016-05-01", "2016-05-31", path, ["cntry", "dt"], "us")
+    before = sorted(map(tuple, first.collect()), key=str)
+    # Rebuild part of the range again, as a resumed run would.
+    slices.backfill(src, pg.lean_requests, "2016-05-10", "2016-05-12", path, ["cntry", "dt"], "us")
+    again = sorted(map(tuple, spark.read.schema(first.schema).parquet(path).select(*first.columns).collect()), key=str)
+    assert before == again and len(before) == src.where("cntry = 'us' AND loc_score = 'tll'").count()
+
+
+@pytest.mark.parametrize("job", [targeting.brand_reach_report, affinity.store_affinity_scoring,
+                                 feed.score_feed_publish, response.landuse_response, feed.upsert_scores,
+                                 feed.attach_catalog, activity.block_user_lists, visits.visit_detection_backfill],
+                         ids=lambda f: f.__name__)
+def test_jobs_run_on_dirty_tables(spark, data_dir, job):
+    assert job(spark, os.path.join(data_dir, "odd")).count() >= 0
