@@ -90,3 +90,8 @@ def landuse_response(spark: SparkSession, root: str, country: str = chains.COUNT
     return ws.save(resp.response_from_partials(partials), "landuse_response")
 
 
+
+
+def unusable_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Zip codes whose time zone is null or not a valid zone id: what the zone lookup drops."""
+    return resp.unusable_zones(Workspace.open(spark, root, "unusable_zones").table("zip_zones"))
