@@ -60,27 +60,45 @@ def _parts(polygons: DataFrame, payload: Sequence[str]) -> DataFrame:
             .select("polygon_id", *bbox_columns(F.col("rings")), "rings", *payload))
 
 
+def _with_cells(parts: DataFrame, cells_per_degree: int) -> DataFrame:
+    return parts.select(
+        "*",
+        cell_index(F.col("min_lon"), cells_per_degree).alias("x0"),
+        cell_index(F.col("max_lon"), cells_per_degree).alias("x1"),
+        cell_index(F.col("min_lat"), cells_per_degree).alias("y0"),
+        cell_index(F.col("max_lat"), cells_per_degree).alias("y1"))
+
+
+def layer_profile(polygons: DataFrame, cells_per_degree: int) -> tuple[int, int]:
+    """(cells of the widest part, estimated candidate-table bytes), from one small job.
+
+    The estimate counts every copy of a part as its vertices x 16 bytes plus
+    96 bytes of row overhead.
+    """
+    parts = _with_cells(_parts(polygons, ()), cells_per_degree)
+    copies = (F.col("x1") - F.col("x0") + 1) * (F.col("y1") - F.col("y0") + 1)
+    row = parts.agg(F.max(copies), F.sum(copies * (F.size(F.flatten("rings")) * 16 + 96))).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
 def cell_candidates(polygons: DataFrame, cells_per_degree: int,
                     payload: Sequence[str] = (),
-                    max_cells_per_part: int = DEFAULT_MAX_CELLS_PER_PART) -> DataFrame:
+                    max_cells_per_part: int = DEFAULT_MAX_CELLS_PER_PART,
+                    widest: int | None = None) -> DataFrame:
     """One row per grid cell with the polygon parts that may contain its points.
 
     Columns ``_pl_cx, _pl_cy, _pl_candidates`` where candidates is an array of
     ``struct(polygon_id, min_lon, max_lon, min_lat, max_lat, rings, *payload)``
     sorted by polygon id.  Raises when a part would cover more than
-    ``max_cells_per_part`` cells.
+    ``max_cells_per_part`` cells (``widest`` may be passed when known).
     """
-    parts = _parts(polygons, payload).select(
-        "*",
-        cell_index(F.col("min_lon"), cells_per_degree).alias("x0"),
-        cell_index(F.col("max_lon"), cells_per_degree).alias("x1"),
-        cell_index(F.col("min_lat"), cells_per_degree).alias("y0"),
-        cell_index(F.col("max_lat"), cells_per_degree).alias("y1"))
-    widest = parts.agg(F.max((F.col("x1") - F.col("x0") + 1) * (F.col("y1") - F.col("y0") + 1))).first()[0]
-    if widest is not None and widest > max_cells_per_part:
+    if widest is None:
+        widest = layer_profile(polygons, cells_per_degree)[0]
+    if widest > max_cells_per_part:
         raise ValueError(
             f"a polygon part covers {widest} grid cells at {cells_per_degree} cells per degree; "
             f"use a coarser grid for this layer (limit {max_cells_per_part})")
+    parts = _with_cells(_parts(polygons, payload), cells_per_degree)
     entry = F.struct("polygon_id", "min_lon", "max_lon", "min_lat", "max_lat", "rings", *payload)
     return (parts
             .select(F.explode(F.sequence("x0", "x1")).alias(_CX), "y0", "y1", entry.alias("c"))
@@ -89,21 +107,12 @@ def cell_candidates(polygons: DataFrame, cells_per_degree: int,
             .agg(F.sort_array(F.collect_list("c")).alias(_CAND)))
 
 
-def _estimated_bytes(polygons: DataFrame, cells_per_degree: int) -> int:
-    """Upper estimate of the candidate table's size: copies x (vertices x 16 + 96)."""
-    parts = _parts(polygons, ())
-    copies = ((cell_index(F.col("max_lon"), cells_per_degree) - cell_index(F.col("min_lon"), cells_per_degree) + 1)
-              * (cell_index(F.col("max_lat"), cells_per_degree) - cell_index(F.col("min_lat"), cells_per_degree) + 1))
-    size = copies * (F.size(F.flatten("rings")) * 16 + 96)
-    total = parts.agg(F.sum(size)).first()[0]
-    return int(total or 0)
-
-
 def _with_candidates(points: DataFrame, polygons: DataFrame, lon: str, lat: str,
                      cells_per_degree: int, payload: Sequence[str],
                      broadcast_limit_bytes: int) -> DataFrame:
-    cand = cell_candidates(polygons, cells_per_degree, payload)
-    if _estimated_bytes(polygons, cells_per_degree) <= broadcast_limit_bytes:
+    widest, size = layer_profile(polygons, cells_per_degree)
+    cand = cell_candidates(polygons, cells_per_degree, payload, widest=widest)
+    if size <= broadcast_limit_bytes:
         cand = F.broadcast(cand)
     keyed = points.select("*", cell_index(F.col(lon), cells_per_degree).alias(_CX),
                           cell_index(F.col(lat), cells_per_degree).alias(_CY))

@@ -77,3 +77,30 @@ def test_fence_flags_per_store(spark):
                                    "us", datetime.date(2016, 5, 2), 3)], cols)
     got = sorted((r["poi"], r["instore"], r["onlot"]) for r in poi_visits(ping, fences, cells_per_degree=1).collect())
     assert got == [(7, 1, 1), (9, 0, 1), (11, 1, 0)]
+
+
+def test_shuffled_join_equals_broadcast_join(spark, sf0001):
+    pings = spark.read.parquet(f"{sf0001}/pings.parquet").select("request_id", "latitude", "longitude")
+    fences = spark.read.parquet(f"{sf0001}/fence_shapes.parquet")
+    small = sorted(map(tuple, spatial.locate_all(pings, fences).collect()), key=str)
+    # Without the size-checked hint and with automatic broadcasts off, the
+    # candidate table must be joined through a shuffle on the cell key.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = spatial.locate_all(pings, fences, broadcast_limit_bytes=0)
+        shuffled = sorted(map(tuple, shuffled_df.collect()), key=str)
+        plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert small == shuffled
+    assert any(r[3] for r in small)
+
+
+def test_too_fine_grid_is_rejected(spark):
+    import pytest
+    polys = spark.createDataFrame([(1, [square(0, 0, 10, 10)])], RINGS)
+    with pytest.raises(ValueError):
+        spatial.cell_candidates(polys, 1024)
