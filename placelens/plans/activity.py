@@ -41,6 +41,20 @@ LOCATE_FIRST_SQL = ("WITH pt AS (SELECT row_number() OVER () AS rid, request_id,
 CONFIDENCE_BANDS_SQL = ("SELECT request_id, sl_adjusted_confidence, CASE WHEN sl_adjusted_confidence > 94 "
                         "THEN '95+' WHEN sl_adjusted_confidence = 94 THEN '94' WHEN sl_adjusted_confidence = 93 "
                         "THEN '93' WHEN sl_adjusted_confidence < 93 THEN '92-' END AS band FROM pings")
+BLOCK_ACTIVITY_BACKFILL_SQL = BLOCK_STATS_SQL
+POLYGON_CELLS_SQL = ("WITH b AS (SELECT polygon_id, min(list_min([v.lon for v in flatten(rings)])) AS x0, "
+                     "max(list_max([v.lon for v in flatten(rings)])) AS x1, "
+                     "min(list_min([v.lat for v in flatten(rings)])) AS y0, "
+                     "max(list_max([v.lat for v in flatten(rings)])) AS y1 FROM block_shapes GROUP BY polygon_id) "
+                     "SELECT DISTINCT polygon_id, cx, cy FROM b, "
+                     "range(CAST(floor(x0 * 64) AS BIGINT), CAST(floor(x1 * 64) AS BIGINT) + 1) t(cx), "
+                     "range(CAST(floor(y0 * 64) AS BIGINT), CAST(floor(y1 * 64) AS BIGINT) + 1) u(cy)")
+LOCATE_ALL_SQL = ("WITH pt AS (SELECT row_number() OVER () AS rid, request_id, latitude, longitude, "
+                  "longitude AS px, latitude AS py FROM pings), " + sqlf.layer("fence_shapes", "fz") + ", "
+                  + sqlf.hits("pt", "fz", "fh") + " SELECT pt.request_id, pt.latitude, pt.longitude, "
+                  "coalesce(list_sort(list_distinct(list(fh.polygon_id) FILTER (WHERE fh.polygon_id IS NOT NULL))), "
+                  "[]) AS polygon_ids FROM pt LEFT JOIN fh USING (rid) "
+                  "GROUP BY pt.rid, pt.request_id, pt.latitude, pt.longitude")
 
 
 def trusted_pings(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,27 @@ CONTRAST_SCORES_FILTERED_SQL = (
     "WHERE c.cov > 0.10 * b.bestcov AND c.con > 0.15 * s.second), "
     "r AS (SELECT brandid, poiid, geoblkid, score, row_number() OVER (PARTITION BY poiid ORDER BY con DESC, "
     "geoblkid) AS rank FROM k) SELECT * FROM r WHERE rank <= 50")
+BRAND_LOYAL_VISITORS_SQL = f"WITH {sqlf.AFFINITY} SELECT * FROM loyal"
+LOYAL_VISITOR_TOTALS_SQL = (f"WITH {sqlf.AFFINITY} SELECT brandid, poiid, count(*) AS totviscnt FROM loyal "
+                            "GROUP BY ALL")
+LOYAL_BLOCK_COUNTS_SQL = f"WITH {sqlf.AFFINITY} SELECT brandid, poiid, geoblkid, v AS blkviscnt FROM cnt"
+SCORE_EVIDENCE_SQL = (f"WITH {sqlf.AFFINITY} SELECT brandid, poiid, t AS totviscnt, geoblkid, v AS blkviscnt, "
+                      "u AS blkuidcnt FROM ev")
+COVERAGE_SCORES_FILTERED_SQL = (
+    f"WITH {sqlf.AFFINITY}, b AS (SELECT poiid, geoblkid, v, CAST(v AS DOUBLE) / t AS score FROM cnt "
+    "JOIN tot USING (poiid) WHERE t > 20 AND v > 1 AND v > 0.01 * t), "
+    "k AS (SELECT * FROM b WHERE score >= 0.2 * (SELECT max(score) FROM b b2 WHERE b2.poiid = b.poiid)), "
+    "r AS (SELECT poiid, geoblkid, score, row_number() OVER (PARTITION BY poiid ORDER BY v DESC, geoblkid) "
+    "AS rank FROM k) SELECT * FROM r WHERE rank <= 50")
+CONTRAST_SCORES_TARGET_SQL = f"WITH {sqlf.TRIMMING} SELECT * FROM tgt"
+BRAND_BLOCK_MAX_SQL = f"WITH {sqlf.TRIMMING} SELECT * FROM bmax"
+BRAND_QUARTILES_SQL = f"WITH {sqlf.TRIMMING} SELECT * FROM q"
+TRIM_LOW_BLOCKS_SQL = f"WITH {sqlf.TRIMMING} SELECT * FROM kept"
+RETAINED_POI_SCORES_SQL = (f"WITH {sqlf.TRIMMING} SELECT brandid, poiid, geoblkid, score FROM tgt "
+                           "SEMI JOIN kept USING (brandid, geoblkid)")
+TRIM_AUDIT_SQL = (f"WITH {sqlf.TRIMMING} SELECT brandid, a.cnt1, b.cnt2 FROM "
+                  "(SELECT brandid, count(*) AS cnt1 FROM bmax GROUP BY brandid) a JOIN "
+                  "(SELECT brandid, count(*) AS cnt2 FROM kept GROUP BY brandid) b USING (brandid)")
 
 
 def brand_loyal_visitors(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +146,9 @@ def trim_audit(spark: SparkSession, root: str) -> DataFrame:
     """Blocks per brand before and after trimming."""
     ws = Workspace.open(spark, root, "trim_audit")
     return trim.trim_audit(chains.brand_max(ws), chains.trimmed(ws))
+
+
+STORE_AFFINITY_SCORING_SQL = (f"WITH {sqlf.FAMILIES} SELECT poiid, geoblkid, 0 AS score_type, score, rank FROM w0 "
+                              "UNION ALL SELECT poiid, geoblkid, 1, score, rank FROM w1 UNION ALL "
+                              "SELECT poiid, geoblkid, 3, score, rank FROM w3 UNION ALL "
+                              "SELECT poiid, geoblkid, 4, score, rank FROM w4")

@@ -16,6 +16,19 @@ IMPRESSION_FACTS_SQL = f"WITH {sqlf.RESPONSE} SELECT * FROM facts"
 LANDUSE_TAGGING_SQL = f"WITH {sqlf.RESPONSE} SELECT * FROM tagged"
 LANDUSE_RESPONSE_SQL = (f"WITH {sqlf.RESPONSE} SELECT country, local_hour AS hour, cat, count(*) AS imps, "
                         "avg(ctr) AS ctr, avg(sar) AS sar FROM tagged GROUP BY ALL")
+IMPRESSIONS_SQL = f"WITH {sqlf.RESPONSE} SELECT * FROM imp"
+AD_METRICS_SQL = f"WITH {sqlf.RESPONSE} SELECT * FROM met"
+LOCATED_REQUESTS_SQL = (f"WITH {sqlf.RESPONSE} SELECT request_id, latitude, longitude, zipcode, prod_type, "
+                        "country, dt FROM (SELECT header.request_id AS request_id, sl_location.location.latitude "
+                        "AS latitude, sl_location.location.longitude AS longitude, sl_location.location.zip AS "
+                        "zipcode, prod_type, country, dt FROM ad_requests WHERE country = 'us' AND fill = 'fill' "
+                        "AND location_score = '95+' AND sl_location IS NOT NULL "
+                        "AND sl_location.location IS NOT NULL)")
+ATTACH_TIMEZONE_SQL = f"WITH {sqlf.RESPONSE} SELECT * FROM zoned"
+LOCAL_TIME_SQL = (f"WITH {sqlf.RESPONSE} SELECT request_id, ctr, sar, country, dt, hour, timezone, "
+                  "CAST(lts AS DATE) AS local_dt, hour(lts) AS local_hour FROM lt")
+UNUSABLE_ZONES_SQL = ("SELECT zipcode, timezone FROM zip_zones WHERE timezone IS NULL "
+                      "OR timezone NOT IN (SELECT name FROM pg_timezone_names())")
 
 LOGS = ("ad_tracking", "ad_details", "ad_requests")
 

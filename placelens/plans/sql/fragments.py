@@ -82,15 +82,75 @@ TARGETING = (ACTIVITY + ", " + VISITS + ", "
              "cr AS (SELECT brandid, fencetype, geoblkid, score, aggreqcnt, "
              "CAST(aggreqcnt AS DOUBLE) / (SELECT sum(reqcnt) FROM sup) AS aggreqpct FROM reach)")
 
-AFFINITY = (ACTIVITY + ", " + VISITS + ", "
-            "loyal AS (SELECT DISTINCT brandid, poiid, uid FROM pv), "
-            "tot AS (SELECT poiid, count(*) AS t FROM loyal GROUP BY poiid), "
-            "cnt AS (SELECT l.brandid, l.poiid, s.geoblkid, count(*) AS v FROM loyal l JOIN snap s "
-            "ON l.uid = s.uid GROUP BY ALL), "
-            "ev AS (SELECT c.brandid, c.poiid, tot.t, c.geoblkid, c.v, st.uidcnt AS u FROM cnt c "
-            "JOIN tot USING (poiid) JOIN st USING (geoblkid)), "
-            "okev AS (SELECT ev.*, CAST(v AS DOUBLE) / t AS cov, CAST(v AS DOUBLE) / u AS con FROM ev "
-            "JOIN pois p USING (poiid) WHERE p.brandid IS NOT NULL AND p.hashkey IS NOT NULL AND t > 20)")
+_AFFINITY_TAIL = (
+    "loyal AS (SELECT DISTINCT brandid, poiid, uid FROM pv), "
+    "tot AS (SELECT poiid, count(*) AS t FROM loyal GROUP BY poiid), "
+    "cnt AS (SELECT l.brandid, l.poiid, s.geoblkid, count(*) AS v FROM loyal l JOIN snap s "
+    "ON l.uid = s.uid GROUP BY ALL), "
+    "ev AS (SELECT c.brandid, c.poiid, tot.t, c.geoblkid, c.v, st.uidcnt AS u FROM cnt c "
+    "JOIN tot USING (poiid) JOIN st USING (geoblkid)), "
+    "okev AS (SELECT ev.*, CAST(v AS DOUBLE) / t AS cov, CAST(v AS DOUBLE) / u AS con FROM ev "
+    "JOIN pois p USING (poiid) WHERE p.brandid IS NOT NULL AND p.hashkey IS NOT NULL AND t > 20)")
+
+AFFINITY = ACTIVITY + ", " + VISITS + ", " + _AFFINITY_TAIL
+
+
+# Targeting contrast scores, brand maxima, quartiles and kept blocks.
+TRIMMING = (AFFINITY + ", cand AS (SELECT * FROM okev WHERE v > 2 AND v > 0.01 * t AND u > 10), "
+           "b AS (SELECT poiid, max(cov) AS bestcov, max(con) AS best FROM cand GROUP BY poiid), "
+           "s AS (SELECT b.poiid, coalesce(max(c.con) FILTER (WHERE c.con < b.best), b.best) AS second "
+           "FROM b JOIN cand c USING (poiid) GROUP BY b.poiid, b.best), "
+           "tgt AS (SELECT c.brandid, c.poiid, c.geoblkid, c.con / b.best AS score, row_number() OVER "
+           "(PARTITION BY c.poiid ORDER BY c.con DESC, c.geoblkid) AS rank FROM cand c JOIN b USING (poiid) "
+           "JOIN s USING (poiid) WHERE c.cov > 0.10 * b.bestcov AND c.con > 0.15 * s.second), "
+           "bmax AS (SELECT brandid, geoblkid, max(score) AS score FROM tgt GROUP BY ALL), "
+           "q AS (SELECT brandid, quantile_cont(score, 0.25) AS pctl25, quantile_cont(score, 0.75) AS pctl75 "
+           "FROM bmax GROUP BY brandid), "
+           "kept AS (SELECT bmax.* FROM bmax JOIN q USING (brandid) WHERE score > pctl25)")
+
+
+def fixed5(x: str) -> str:
+    """SQL text of a score rounded to 5 decimals, written with exactly 5 decimals."""
+    return f"CAST(CAST(round({x}, 5) AS DECIMAL(38, 5)) AS VARCHAR)"
+
+
+# All five score families (w0..w4), then stacked and merged.
+FAMILIES = (
+    TARGETING + ", " + _AFFINITY_TAIL + ", "
+    "w3 AS (SELECT * FROM (SELECT poiid, geoblkid, CAST(v AS DOUBLE) / t AS score, row_number() OVER "
+    "(PARTITION BY poiid ORDER BY v DESC, geoblkid) AS rank FROM cnt JOIN tot USING (poiid) "
+    "WHERE t > 20 AND v > 1) WHERE rank <= 50), "
+    "w0b AS (SELECT poiid, geoblkid, v, CAST(v AS DOUBLE) / t AS score FROM cnt JOIN tot USING (poiid) "
+    "WHERE t > 20 AND v > 1 AND v > 0.01 * t), "
+    "w0 AS (SELECT * FROM (SELECT poiid, geoblkid, score, row_number() OVER (PARTITION BY poiid "
+    "ORDER BY v DESC, geoblkid) AS rank FROM w0b WHERE score >= 0.2 * (SELECT max(score) FROM w0b x "
+    "WHERE x.poiid = w0b.poiid)) WHERE rank <= 50), "
+    "w4 AS (SELECT * FROM (SELECT brandid, poiid, geoblkid, con / max(con) OVER (PARTITION BY poiid) AS score, "
+    "row_number() OVER (PARTITION BY poiid ORDER BY con DESC, geoblkid) AS rank FROM okev "
+    "WHERE v > 1 AND u > 20) WHERE rank <= 50), "
+    "c1 AS (SELECT * FROM okev WHERE v > 2 AND v > 0.01 * t AND u > 20), "
+    "b1 AS (SELECT poiid, max(cov) AS bestcov, max(con) AS best FROM c1 GROUP BY poiid), "
+    "s1 AS (SELECT b1.poiid, coalesce(max(c1.con) FILTER (WHERE c1.con < b1.best), b1.best) AS second "
+    "FROM b1 JOIN c1 USING (poiid) GROUP BY b1.poiid, b1.best), "
+    "w1 AS (SELECT * FROM (SELECT c1.brandid, c1.poiid, c1.geoblkid, c1.con / b1.best AS score, "
+    "row_number() OVER (PARTITION BY c1.poiid ORDER BY c1.con DESC, c1.geoblkid) AS rank FROM c1 "
+    "JOIN b1 USING (poiid) JOIN s1 USING (poiid) WHERE c1.cov > 0.10 * b1.bestcov "
+    "AND c1.con > 0.15 * s1.second) WHERE rank <= 50), "
+    "pts AS (SELECT p.brandid, p.poiid, p.geoblkid, p.fencetype, cr.aggreqpct FROM pbs p "
+    "JOIN cr USING (brandid, geoblkid, fencetype)), "
+    "own AS (SELECT brandid, geoblkid, min(poiid) AS poiid FROM pts GROUP BY ALL), "
+    "w2 AS (SELECT poiid, geoblkid, min(ceil(aggreqpct * 0.75 * 100000.0) * 0.00001) AS score "
+    "FROM pts SEMI JOIN own USING (brandid, geoblkid, poiid) GROUP BY ALL), "
+    "stacked AS (SELECT poiid, geoblkid, 0 AS score_type, score FROM w0 UNION ALL "
+    "SELECT poiid, geoblkid, 1, score FROM w1 UNION ALL SELECT poiid, geoblkid, 2, score FROM w2 UNION ALL "
+    "SELECT poiid, geoblkid, 3, score FROM w3 UNION ALL SELECT poiid, geoblkid, 4, score FROM w4), "
+    "merged AS (SELECT * FROM stacked WHERE score_type = 2 OR poiid IN (SELECT poiid FROM stacked "
+    "WHERE score_type IN (0, 1, 3, 4) GROUP BY poiid HAVING count(DISTINCT score_type) = 4)), "
+    "blocks AS (SELECT poiid, geoblkid, CAST(geoblkid AS VARCHAR) || ':[' || string_agg("
+    "'{\"Type\": ' || score_type || ', \"Score\": ' || " + fixed5("score") + " || '}', ', ' "
+    "ORDER BY score_type) || ']' AS entry FROM merged GROUP BY poiid, geoblkid), "
+    "feed AS (SELECT p.hashkey, string_agg(b.entry, ',' ORDER BY b.geoblkid) AS scores, p.brandid "
+    "FROM blocks b JOIN pois p USING (poiid) WHERE p.hashkey IS NOT NULL GROUP BY p.hashkey, p.brandid)")
 
 RESPONSE = ("imp AS (SELECT header.request_id AS request_id, prod_type, country, dt, hour FROM ad_tracking "
             "WHERE country = 'us' AND action_type = 'AD_IMPRESSION'), "

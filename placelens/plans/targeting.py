@@ -23,6 +23,23 @@ TARGET_FEED_SQL = (f"WITH {sqlf.TARGETING}, pts AS (SELECT p.brandid, p.poiid, p
                    "own AS (SELECT brandid, geoblkid, min(poiid) AS poiid FROM pts GROUP BY ALL) "
                    "SELECT poiid, geoblkid, min(ceil(aggreqpct * 0.75 * 100000.0) * 0.00001) AS score "
                    "FROM pts SEMI JOIN own USING (brandid, geoblkid, poiid) GROUP BY ALL")
+_PTS = (", pts AS (SELECT p.brandid, p.poiid, p.geoblkid, p.fencetype, cr.score, cr.aggreqpct "
+        "FROM pbs p JOIN cr USING (brandid, geoblkid, fencetype))")
+BRAND_BLOCK_SCORES_SQL = f"WITH {sqlf.TARGETING} SELECT * FROM sc"
+SCALED_REACH_SQL = (f"WITH {sqlf.TARGETING} SELECT brandid, fencetype, geoblkid, aggreqpct, "
+                    "ceil(aggreqpct * 0.75 * 100000.0) * 0.00001 AS tscore FROM cr")
+POI_TARGET_SCORES_SQL = f"WITH {sqlf.TARGETING}{_PTS} SELECT * FROM pts"
+BLOCK_OWNERS_SQL = f"WITH {sqlf.TARGETING}{_PTS} SELECT brandid, geoblkid, min(poiid) AS poiid FROM pts GROUP BY ALL"
+TOP_BLOCKS_SQL = (f"WITH {sqlf.TARGETING}{_PTS}, r AS (SELECT poiid, geoblkid, score, row_number() OVER "
+                  "(PARTITION BY poiid ORDER BY score DESC, geoblkid) AS rank FROM pts WHERE fencetype = 'onlot') "
+                  "SELECT * FROM r WHERE rank <= 100")
+POI_MAX_REACH_SQL = (f"WITH {sqlf.TARGETING}{_PTS} SELECT poiid, fencetype, max(aggreqpct) AS max_aggreqpct "
+                     "FROM pts GROUP BY ALL")
+BRAND_THRESHOLDS_SQL = "SELECT DISTINCT brandid, CAST(0.001 AS DOUBLE) AS threshold FROM pois"
+BRAND_TARGET_SELECTION_SQL = (f"WITH {sqlf.TARGETING}, th AS (SELECT DISTINCT brandid, CAST(0.001 AS DOUBLE) AS threshold FROM pois) "
+                              "SELECT cr.brandid, fencetype, geoblkid, ceil(aggreqpct * 0.75 * 100000.0) * 0.00001 "
+                              "AS tscore FROM cr JOIN th USING (brandid) "
+                              "WHERE ceil(aggreqpct * 0.75 * 100000.0) * 0.00001 <= threshold")
 
 
 def brand_block_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,14 @@ POI_VISIT_COUNTS_DAILY_SQL = (f"WITH {sqlf.VISITS} SELECT poi, f.fencetype, dt,
                               "count(DISTINCT uid) AS visitors FROM visits v JOIN (VALUES ('instore'), ('onlot')) "
                               "f(fencetype) ON (f.fencetype = 'instore' AND v.instore = 1) OR "
                               "(f.fencetype = 'onlot' AND v.onlot = 1) GROUP BY ALL")
+VISITOR_HISTORY_UNION_SQL = POI_VISITORS_SQL
+VISIT_DETECTION_BACKFILL_SQL = (
+    f"WITH {sqlf.VISITS}, vr AS (SELECT p.brandid, f.fencetype, count(*) AS visits FROM visits v "
+    "JOIN pois p ON v.poi = p.poiid JOIN (VALUES ('instore'), ('onlot')) f(fencetype) "
+    "ON (f.fencetype = 'instore' AND v.instore = 1) OR (f.fencetype = 'onlot' AND v.onlot = 1) GROUP BY ALL), "
+    "br AS (SELECT brandid, fencetype, count(*) AS visitors FROM bv GROUP BY ALL) "
+    "SELECT br.brandid, br.fencetype, br.visitors, vr.visits FROM br JOIN vr "
+    "ON br.brandid IS NOT DISTINCT FROM vr.brandid AND br.fencetype = vr.fencetype")
 
 HISTORY_CHUNKS = (("2016-05-01", "2016-05-10"), ("2016-05-11", "2016-05-20"), ("2016-05-21", "2016-05-31"))
 

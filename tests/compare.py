@@ -22,6 +22,10 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist(), digits)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
