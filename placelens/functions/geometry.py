@@ -70,3 +70,24 @@ def in_bbox(c: Column, x: Column, y: Column) -> Column:
 def cell_index(v: Column, cells_per_degree: int) -> Column:
     """Grid cell of a coordinate: ``floor(v / cell)`` with ``cell = 1 / cells_per_degree``."""
     return F.floor(v * F.lit(float(cells_per_degree))).cast("bigint")
+
+
+def ring_edges(ring: Column) -> Column:
+    """The ring's non-horizontal edges as ``struct(y1, y2, x1, k)``, ``k = dx / dy``.
+
+    Computed once per polygon on the small side of a join.  Horizontal
+    edges never straddle a ray and are dropped.
+    """
+    n = F.greatest(F.size(ring) - 1, F.lit(0))
+    edges = F.zip_with(F.slice(ring, 1, n), F.slice(ring, 2, n),
+                       lambda a, b: F.named_struct(
+                           F.lit("y1"), a["lat"], F.lit("y2"), b["lat"], F.lit("x1"), a["lon"],
+                           F.lit("k"), F.when(b["lat"] != a["lat"], (b["lon"] - a["lon"]) / (b["lat"] - a["lat"]))))
+    return F.filter(edges, lambda e: e["y1"] != e["y2"])
+
+
+def edges_contain(edges: Column, x: Column, y: Column) -> Column:
+    """Even-odd test of (x, y) against precomputed :func:`ring_edges`."""
+    return F.aggregate(edges, F.lit(False),
+                       lambda acc, e: acc != (((e["y1"] > y) != (e["y2"] > y))
+                                              & (x < e["x1"] + (y - e["y1"]) * e["k"])))

@@ -16,7 +16,7 @@ from placelens.functions.calendar import weekcode
 from placelens.operators.pings import countable_pings
 from placelens.operators.spatial import locate_first
 
-BLOCK_CELLS_PER_DEGREE = 128
+BLOCK_CELLS_PER_DEGREE = 256
 
 
 def block_user_hourly(lean: DataFrame, blocks: DataFrame,

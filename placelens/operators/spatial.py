@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelens.functions.geometry import bbox_columns, cell_index, in_bbox, region_contains
+from placelens.functions.geometry import bbox_columns, cell_index, edges_contain, in_bbox, ring_edges
 
 # Candidate-table size above which the point join shuffles instead of
 # broadcasting.  Estimated from vertex counts before anything is shipped.
@@ -88,8 +88,8 @@ def cell_candidates(polygons: DataFrame, cells_per_degree: int,
     """One row per grid cell with the polygon parts that may contain its points.
 
     Columns ``_pl_cx, _pl_cy, _pl_candidates`` where candidates is an array of
-    ``struct(polygon_id, min_lon, max_lon, min_lat, max_lat, rings, *payload)``
-    sorted by polygon id.  Raises when a part would cover more than
+    ``struct(polygon_id, min_lon, max_lon, min_lat, max_lat, outer, holes, *payload)``
+    sorted by polygon id; ``outer`` and ``holes`` hold precomputed ring edges.  Raises when a part would cover more than
     ``max_cells_per_part`` cells (``widest`` may be passed when known).
     """
     if widest is None:
@@ -98,8 +98,11 @@ def cell_candidates(polygons: DataFrame, cells_per_degree: int,
         raise ValueError(
             f"a polygon part covers {widest} grid cells at {cells_per_degree} cells per degree; "
             f"use a coarser grid for this layer (limit {max_cells_per_part})")
-    parts = _with_cells(_parts(polygons, payload), cells_per_degree)
-    entry = F.struct("polygon_id", "min_lon", "max_lon", "min_lat", "max_lat", "rings", *payload)
+    holes = F.transform(F.slice("rings", 2, F.greatest(F.size("rings") - 1, F.lit(0))), ring_edges)
+    parts = (_with_cells(_parts(polygons, payload), cells_per_degree)
+             .withColumn("outer", ring_edges(F.get(F.col("rings"), 0)))
+             .withColumn("holes", holes))
+    entry = F.struct("polygon_id", "min_lon", "max_lon", "min_lat", "max_lat", "outer", "holes", *payload)
     return (parts
             .select(F.explode(F.sequence("x0", "x1")).alias(_CX), "y0", "y1", entry.alias("c"))
             .select(_CX, F.explode(F.sequence("y0", "y1")).alias(_CY), "c")
@@ -114,18 +117,36 @@ def _with_candidates(points: DataFrame, polygons: DataFrame, lon: str, lat: str,
     cand = cell_candidates(polygons, cells_per_degree, payload, widest=widest)
     if size <= broadcast_limit_bytes:
         cand = F.broadcast(cand)
+        points = _spread(points)
     keyed = points.select("*", cell_index(F.col(lon), cells_per_degree).alias(_CX),
                           cell_index(F.col(lat), cells_per_degree).alias(_CY))
     return keyed.join(cand, [_CX, _CY], "left")
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Spread points over all task slots when the source yields fewer splits.
+
+    The containment test is CPU-bound and runs where the points are.  A
+    source with fewer partitions than the cluster has task slots (a few
+    large row groups, say) would leave slots idle, so such input is spread
+    round-robin first; a source that is already split finely is left as it is.
+    """
+    if points.isStreaming:
+        return points
+    slots = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < slots:
+        return points.repartition(slots)
+    return points
+
+
 def _hits(lon: str, lat: str) -> Column:
     x, y = F.col(lon), F.col(lat)
-    return F.filter(F.col(_CAND), lambda c: in_bbox(c, x, y) & region_contains(c["rings"], x, y))
+    return F.filter(F.col(_CAND), lambda c: in_bbox(c, x, y) & edges_contain(c["outer"], x, y)
+                    & ~F.exists(c["holes"], lambda h: edges_contain(h, x, y)))
 
 
 def locate_first(points: DataFrame, polygons: DataFrame, lon: str = "longitude",
-                 lat: str = "latitude", out: str = "polygon_id", cells_per_degree: int = 128,
+                 lat: str = "latitude", out: str = "polygon_id", cells_per_degree: int = 256,
                  payload: Sequence[str] = (),
                  broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Tag every point with the lowest containing polygon id, or -1.
