@@ -20,7 +20,7 @@ BLOCK_CELLS_PER_DEGREE = 256
 
 
 def block_user_hourly(lean: DataFrame, blocks: DataFrame,
-                      cells_per_degree: int = BLOCK_CELLS_PER_DEGREE) -> DataFrame:
+                      cells_per_degree: int = BLOCK_CELLS_PER_DEGREE, spread: bool = False) -> DataFrame:
     """Requests per (block, device, date, hour) from lean pings.
 
     Drops too-frequent devices, tags each ping with the lowest containing
@@ -29,7 +29,7 @@ def block_user_hourly(lean: DataFrame, blocks: DataFrame,
     """
     located = locate_first(countable_pings(lean).select("lat", "lon", "uid", "dt", "hour"),
                            blocks, lon="lon", lat="lat", out="geoblkid",
-                           cells_per_degree=cells_per_degree)
+                           cells_per_degree=cells_per_degree, spread=spread)
     return (located.where(F.col("geoblkid") >= 0)
             .groupBy("geoblkid", "uid", "dt", "hour")
             .agg(F.count(F.lit(1)).alias("reqcnt")))

@@ -104,14 +104,14 @@ def locate_first(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace.open(spark, root, "locate_first")
     pts = ws.table("pings").select("request_id", "latitude", "longitude")
     return spatial.locate_first(pts, ws.table("block_shapes"), out="polygon_id",
-                                cells_per_degree=act.BLOCK_CELLS_PER_DEGREE)
+                                cells_per_degree=act.BLOCK_CELLS_PER_DEGREE, spread=True)
 
 
 def locate_all(spark: SparkSession, root: str, limit: int = 10000) -> DataFrame:
     """Every ping tagged with all containing store fences (ascending, at most ``limit``)."""
     ws = Workspace.open(spark, root, "locate_all")
     pts = ws.table("pings").select("request_id", "latitude", "longitude")
-    return spatial.locate_all(pts, ws.table("fence_shapes"), out="polygon_ids", limit=limit)
+    return spatial.locate_all(pts, ws.table("fence_shapes"), out="polygon_ids", limit=limit, spread=True)
 
 
 def block_hourly_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -53,7 +53,7 @@ def source_gaps(ws: Workspace, country: str = COUNTRY, name: str = "source_gaps"
 
 def hourly(ws: Workspace) -> DataFrame:
     return ws.once("hourly", lambda: ws.save(
-        act.block_user_hourly(lean(ws), ws.table("block_shapes")), "block_user_hourly", _slice_keys(ws)))
+        act.block_user_hourly(lean(ws), ws.table("block_shapes"), spread=True), "block_user_hourly", _slice_keys(ws)))
 
 
 def daily(ws: Workspace) -> DataFrame:
@@ -82,7 +82,7 @@ def supply(ws: Workspace, week: str = SUPPLY_WEEK) -> DataFrame:
 
 def visits(ws: Workspace, country: str = COUNTRY) -> DataFrame:
     return ws.once("visits", lambda: ws.save(
-        vis.poi_visits(pg.trusted_pings(ws.table("pings"), country), ws.table("fence_shapes")),
+        vis.poi_visits(pg.trusted_pings(ws.table("pings"), country), ws.table("fence_shapes"), spread=True),
         "poi_visits", ["cntry", "dt"]))
 
 
