@@ -21,9 +21,9 @@ def brand_loyal_visitors(poi_visitors: DataFrame, pois: DataFrame) -> DataFrame:
     return pairs.join(pois.select("poiid", "brandid"), "poiid").select("brandid", "poiid", "uid")
 
 
-def loyal_visitor_totals(loyal: DataFrame) -> DataFrame:
-    """``T``: loyal visitors per store (repeated input rows count twice)."""
-    return loyal.groupBy("brandid", "poiid").agg(F.count(F.lit(1)).alias("totviscnt"))
+def loyal_visitor_totals(loyal: DataFrame, keys: tuple[str, ...] = ("brandid", "poiid")) -> DataFrame:
+    """``T``: loyal visitors per store, or per ``keys`` (repeated input rows count twice)."""
+    return loyal.groupBy(*keys).agg(F.count(F.lit(1)).alias("totviscnt"))
 
 
 def loyal_block_counts(loyal: DataFrame, snapshot: DataFrame) -> DataFrame:

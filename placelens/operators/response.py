@@ -19,25 +19,34 @@ from placelens.operators.spatial import locate_first
 LANDUSE_CELLS_PER_DEGREE = 64
 
 
-def impressions(tracking: DataFrame, country: str = "us") -> DataFrame:
-    """Impression rows of one country (``action_type`` exactly ``'AD_IMPRESSION'``)."""
-    return (tracking.where((F.col("country") == country) & (F.col("action_type") == "AD_IMPRESSION"))
+def _on_day(df: DataFrame, country: str, dt: str | None) -> DataFrame:
+    cond = F.col("country") == country
+    if dt is not None:
+        cond = cond & (F.col("dt") == F.lit(dt).cast("date"))
+    return df.where(cond)
+
+
+def impressions(tracking: DataFrame, country: str = "us", dt: str | None = None) -> DataFrame:
+    """Impression rows of one country (``action_type`` exactly ``'AD_IMPRESSION'``),
+    all dates or one UTC day ``dt``."""
+    return (_on_day(tracking, country, dt).where(F.col("action_type") == "AD_IMPRESSION")
             .select(F.col("header.request_id").alias("request_id"), "prod_type", "country", "dt", "hour"))
 
 
-def ad_metrics(details: DataFrame, country: str = "us") -> DataFrame:
+def ad_metrics(details: DataFrame, country: str = "us", dt: str | None = None) -> DataFrame:
     """Per-request ``ctr`` and ``sar`` read from the model-output JSON; bad values become null."""
     info = F.col("science_info.info")
-    return (details.where((F.col("country") == country) & F.col("science_info").isNotNull() & info.isNotNull())
+    return (_on_day(details, country, dt).where(F.col("science_info").isNotNull() & info.isNotNull())
             .select(F.col("header.request_id").alias("request_id"),
                     json_number(info, "ctr").alias("ctr"), json_number(info, "sar").alias("sar"),
                     "prod_type", "country", "dt", "hour"))
 
 
-def located_requests(requests: DataFrame, country: str = "us", band: str = "95+") -> DataFrame:
+def located_requests(requests: DataFrame, country: str = "us", band: str = "95+",
+                     dt: str | None = None) -> DataFrame:
     """Filled requests in a location-confidence band, flattened to latitude, longitude, zip."""
     loc = F.col("sl_location.location")
-    return (requests.where((F.col("country") == country) & (F.col("fill") == "fill")
+    return (_on_day(requests, country, dt).where((F.col("fill") == "fill")
                            & (F.col("location_score") == band)
                            & F.col("sl_location").isNotNull() & loc.isNotNull())
             .select(F.col("header.request_id").alias("request_id"),

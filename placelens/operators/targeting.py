@@ -109,12 +109,15 @@ def block_owners(poi_scores: DataFrame) -> DataFrame:
     return poi_scores.groupBy("brandid", "geoblkid").agg(F.min("poiid").alias("poiid"))
 
 
-def target_feed(poi_scores: DataFrame, owners: DataFrame, factor: float = 0.75) -> DataFrame:
+def target_feed(poi_scores: DataFrame, owners: DataFrame, factor: float = 0.75,
+                fencetype: str | None = None) -> DataFrame:
     """Targeting score family: each brand block once, under its owner store.
 
-    The score is the smaller published reach score across fence types;
-    lower is better.
+    The score is the smaller published reach score across fence types, or
+    the score of one ``fencetype`` when given; lower is better.
     """
+    if fencetype is not None:
+        poi_scores = poi_scores.where(F.col("fencetype") == fencetype)
     return (poi_scores.join(owners, ["brandid", "geoblkid", "poiid"], "left_semi")
             .groupBy("poiid", "geoblkid")
             .agg(F.min(reach_score(F.col("aggreqpct"), factor)).alias("score")))
@@ -132,19 +135,28 @@ def select_targets(scaled: DataFrame, thresholds: DataFrame) -> DataFrame:
             .select("brandid", "fencetype", "geoblkid", "tscore"))
 
 
-def top_blocks(poi_scores: DataFrame, fencetype: str = "onlot", n: int = 100) -> DataFrame:
+def top_blocks(poi_scores: DataFrame, fencetype: str = "onlot", n: int = 100,
+               poiids: list[int] | None = None) -> DataFrame:
     """Each store's ``n`` best-scored blocks for one fence type, with 1-based rank.
 
     A window row limit (``WindowGroupLimit``) trims each store's rows before
     the full sort.
     """
     w = Window.partitionBy("poiid").orderBy(F.desc("score"), F.asc("geoblkid"))
+    if poiids is not None:
+        poi_scores = poi_scores.where(F.col("poiid").isin(*poiids))
     return (poi_scores.where(F.col("fencetype") == fencetype)
             .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= n)
             .select("poiid", "geoblkid", "score", "rank"))
 
 
-def poi_max_reach(poi_scores: DataFrame) -> DataFrame:
-    """Largest cumulative reach share among each store's targeted blocks per fence type."""
+def poi_max_reach(poi_scores: DataFrame, poiids: list[int] | None = None,
+                  fencetype: str | None = None) -> DataFrame:
+    """Largest cumulative reach share among each store's targeted blocks per fence type,
+    optionally for some stores or one fence type only."""
+    if poiids is not None:
+        poi_scores = poi_scores.where(F.col("poiid").isin(*poiids))
+    if fencetype is not None:
+        poi_scores = poi_scores.where(F.col("fencetype") == fencetype)
     return poi_scores.groupBy("poiid", "fencetype").agg(F.max("aggreqpct").alias("max_aggreqpct"))

@@ -60,13 +60,19 @@ def visits_by_fence(visits: DataFrame, *cols: str) -> DataFrame:
     return visits.select(*cols, _fence_types().alias("fencetype"))
 
 
-def poi_visitors(visits: DataFrame, pois: DataFrame) -> DataFrame:
+def poi_visitors(visits: DataFrame, pois: DataFrame, start: str | None = None,
+                 end: str | None = None) -> DataFrame:
     """Distinct (brandid, poiid, uid, fencetype) over the visit history.
 
-    Visits are first reduced to distinct (store, device, fence type) so the
-    catalog join sees each visitor once; stores missing from the catalog
-    drop.  A null brand and a null device id each count as one value.
+    ``start``/``end`` optionally bound the visit dates (inclusive).  Visits
+    are first reduced to distinct (store, device, fence type) so the catalog
+    join sees each visitor once; stores missing from the catalog drop.  A
+    null brand and a null device id each count as one value.
     """
+    if start is not None:
+        visits = visits.where(F.col("dt") >= F.lit(start).cast("date"))
+    if end is not None:
+        visits = visits.where(F.col("dt") <= F.lit(end).cast("date"))
     visitors = visits_by_fence(visits, "poi", "uid").distinct()
     return (visitors.join(pois.select(F.col("poiid").alias("poi"), "brandid"), "poi")
             .select("brandid", F.col("poi").alias("poiid"), "uid", "fencetype"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placelens.operators import activity as act
 from placelens.operators import pings as pg
+from placelens.operators import reports
 from placelens.operators import spatial
 from placelens.plans import chains
 from placelens.plans.workspace import Workspace
@@ -42,6 +43,10 @@ CONFIDENCE_BANDS_SQL = ("SELECT request_id, sl_adjusted_confidence, CASE WHEN sl
                         "THEN '95+' WHEN sl_adjusted_confidence = 94 THEN '94' WHEN sl_adjusted_confidence = 93 "
                         "THEN '93' WHEN sl_adjusted_confidence < 93 THEN '92-' END AS band FROM pings")
 BLOCK_ACTIVITY_BACKFILL_SQL = BLOCK_STATS_SQL
+SAMPLE_ROWS_SQL = ("SELECT r_timestamp, latitude AS lat, longitude AS lon, uid, dt, hour FROM pings "
+                   "WHERE cntry = 'us' AND loc_score = 'tll' ORDER BY dt ASC NULLS FIRST, hour ASC NULLS FIRST, "
+                   "r_timestamp ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST, uid ASC NULLS FIRST "
+                   "LIMIT 10")
 POLYGON_CELLS_SQL = ("WITH b AS (SELECT polygon_id, min(list_min([v.lon for v in flatten(rings)])) AS x0, "
                      "max(list_max([v.lon for v in flatten(rings)])) AS x1, "
                      "min(list_min([v.lat for v in flatten(rings)])) AS y0, "
@@ -88,9 +93,8 @@ def backfill_gap_report(spark: SparkSession, root: str, country: str = chains.CO
 def sample_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """A bounded, ordered extract of the lean request table for inspection."""
     ws = Workspace.open(spark, root, "sample_rows")
-    order = [F.col(c).asc_nulls_first() for c in ["dt", "hour", "r_timestamp", "lat", "lon", "uid"]]
-    return (chains.lean(ws).orderBy(*order).limit(n)
-            .select("r_timestamp", "lat", "lon", "uid", "dt", "hour"))
+    return reports.sample_rows(chains.lean(ws), n, ["dt", "hour", "r_timestamp", "lat", "lon", "uid"],
+                               ["r_timestamp", "lat", "lon", "uid", "dt", "hour"])
 
 
 def polygon_cells(spark: SparkSession, root: str, cells_per_degree: int = 64) -> DataFrame:

@@ -85,3 +85,29 @@ def test_lean_backfill_rerun_changes_nothing(spark, sf0001):
                          ids=lambda f: f.__name__)
 def test_jobs_run_on_dirty_tables(spark, data_dir, job):
     assert job(spark, os.path.join(data_dir, "odd")).count() >= 0
+
+
+def test_approximate_block_devices_within_bounds(spark, sf001):
+    exact = {r["geoblkid"]: (r["uidcnt"], r["reqcnt"]) for r in activity.block_stats(spark, sf001).collect()}
+    approx = {r["geoblkid"]: (r["uidcnt"], r["reqcnt"]) for r in activity.block_stats_approx(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for block, (n, req) in exact.items():
+        a, areq = approx[block]
+        assert areq == req
+        assert abs(a - n) <= (2 if n < 40 else 0.05 * n), (block, n, a)
+
+
+def test_approximate_quartiles_sit_near_their_ranks(spark, sf001):
+    scores = {}
+    for r in affinity.brand_block_max(spark, sf001).collect():
+        scores.setdefault(r["brandid"], []).append(r["score"])
+    rows = affinity.brand_quartiles_approx(spark, sf001).collect()
+    assert {r["brandid"] for r in rows} == set(scores)
+    for r in rows:
+        vals = sorted(scores[r["brandid"]])
+        n = len(vals)
+        for q, v in ((0.25, r["pctl25"]), (0.75, r["pctl75"])):
+            assert v in vals
+            target = q * (n - 1)
+            ranks = [i for i, x in enumerate(vals) if x == v]
+            assert min(abs(i - target) for i in ranks) <= max(1.0, 0.01 * n)
