@@ -136,10 +136,13 @@ def _spread(points: DataFrame) -> DataFrame:
     """
     if points.isStreaming:
         return points
-    slots = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < slots:
-        return points.repartition(slots)
-    return points
+    try:
+        slots = points.sparkSession.sparkContext.defaultParallelism
+        splits = points.rdd.getNumPartitions()
+    except Exception:
+        # A remote session exposes neither; leave the partitioning to Spark.
+        return points
+    return points.repartition(slots) if splits < slots else points
 
 
 def _hits(lon: str, lat: str) -> Column:
