@@ -104,23 +104,27 @@ def block_user_lists(daily: DataFrame, day: str, sep: str = "|") -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_list("uid")), sep).alias("uids")))
 
 
-def accumulated_audience(daily: DataFrame, before: str, sep: str = "|") -> DataFrame:
-    """Each block's distinct non-null devices seen on any day before ``before``.
-
-    Returns ``geoblkid, uiddata, hist_uidcnt``; the devices are first made
-    distinct per block with a grouped shuffle, then listed.
-    """
-    seen = (daily.where((F.col("dt") < F.lit(before).cast("date")) & F.col("uid").isNotNull())
+def accumulated_audience(daily: DataFrame, before: str) -> DataFrame:
+    """Distinct (block, device) pairs seen on any day before ``before`` (non-null devices)."""
+    return (daily.where((F.col("dt") < F.lit(before).cast("date")) & F.col("uid").isNotNull())
             .select("geoblkid", "uid").distinct())
-    return (seen.groupBy("geoblkid")
-            .agg(F.array_join(F.array_sort(F.collect_list("uid")), sep).alias("uiddata"),
-                 F.count(F.lit(1)).alias("hist_uidcnt")))
 
 
-def align_audiences(history: DataFrame, day_lists: DataFrame) -> DataFrame:
-    """Pair each block's accumulated audience with one day's device list.
+def align_audiences(history: DataFrame, daily: DataFrame, day: str) -> DataFrame:
+    """Pair each block's accumulated audience with one day's devices.
 
-    A full join on the block keeps blocks present on either side; the
-    missing side is null.
+    ``history`` holds distinct (block, device) pairs.  A full join on
+    (block, device) keeps blocks and devices present on either side; per
+    block it returns ``hist_uidcnt`` (accumulated devices), ``day_uidcnt``
+    (devices seen on ``day``), ``returning_uidcnt`` (in both) and
+    ``new_uidcnt`` (on ``day`` only).  Rows stay one per block however large
+    its audience: no device list is ever gathered into one row.
     """
-    return history.join(day_lists, "geoblkid", "full")
+    today = (daily.where((F.col("dt") == F.lit(day).cast("date")) & F.col("uid").isNotNull())
+             .select("geoblkid", "uid").distinct().withColumn("_d", F.lit(1)))
+    past = history.select("geoblkid", "uid").withColumn("_h", F.lit(1))
+    pairs = past.join(today, ["geoblkid", "uid"], "full")
+    return (pairs.groupBy("geoblkid")
+            .agg(F.count("_h").alias("hist_uidcnt"), F.count("_d").alias("day_uidcnt"),
+                 F.count(F.when(F.col("_h").isNotNull() & F.col("_d").isNotNull(), 1)).alias("returning_uidcnt"),
+                 F.count(F.when(F.col("_h").isNull(), 1)).alias("new_uidcnt")))

@@ -175,11 +175,11 @@ def block_stats_approx(spark: SparkSession, root: str, first_week: str = chains.
 
 
 def align_audiences(spark: SparkSession, root: str, day: str = "2016-05-10") -> DataFrame:
-    """Each block's audience accumulated before ``day`` next to that day's device list.
+    """Each block's audience accumulated before ``day`` paired with that day's devices.
 
-    Returns ``geoblkid, uiddata, hist_uidcnt, uids`` with blocks from either
-    side kept (the other side null).
+    One row per block present on either side: accumulated, day, returning
+    and new device counts.
     """
     ws = Workspace.open(spark, root, "align_audiences")
     d = chains.daily(ws)
-    return act.align_audiences(act.accumulated_audience(d, day), act.block_user_lists(d, day))
+    return act.align_audiences(act.accumulated_audience(d, day), d, day)

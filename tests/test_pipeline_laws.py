@@ -111,3 +111,14 @@ def test_approximate_quartiles_sit_near_their_ranks(spark, sf001):
             target = q * (n - 1)
             ranks = [i for i, x in enumerate(vals) if x == v]
             assert min(abs(i - target) for i in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_align_audiences_counts_add_up(spark, sf001):
+    rows = activity.align_audiences(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r["returning_uidcnt"] + r["new_uidcnt"] == r["day_uidcnt"]
+        assert r["returning_uidcnt"] <= r["hist_uidcnt"]
+    lists = {r["geoblkid"]: r["uids"] for r in activity.block_user_lists(spark, sf001).collect()}
+    day = {r["geoblkid"]: r["day_uidcnt"] for r in rows if r["day_uidcnt"] > 0}
+    assert day == {b: len([u for u in s.split("|") if u]) for b, s in lists.items() if s}
