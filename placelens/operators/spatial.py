@@ -88,8 +88,9 @@ def cell_candidates(polygons: DataFrame, cells_per_degree: int,
     """One row per grid cell with the polygon parts that may contain its points.
 
     Columns ``_pl_cx, _pl_cy, _pl_candidates`` where candidates is an array of
-    ``struct(polygon_id, min_lon, max_lon, min_lat, max_lat, outer, holes, *payload)``
-    sorted by polygon id; ``outer`` and ``holes`` hold precomputed ring edges.  Raises when a part would cover more than
+    ``struct(polygon_id, <payload null flags>, *payload, min_lon, max_lon, min_lat, max_lat,
+    outer, holes)`` sorted by polygon id, then payload (nulls last); ``outer`` and
+    ``holes`` hold precomputed ring edges.  Raises when a part would cover more than
     ``max_cells_per_part`` cells (``widest`` may be passed when known).
     """
     if widest is None:
@@ -102,7 +103,12 @@ def cell_candidates(polygons: DataFrame, cells_per_degree: int,
     parts = (_with_cells(_parts(polygons, payload), cells_per_degree)
              .withColumn("outer", ring_edges(F.get(F.col("rings"), 0)))
              .withColumn("holes", holes))
-    entry = F.struct("polygon_id", "min_lon", "max_lon", "min_lat", "max_lat", "outer", "holes", *payload)
+    # Sorting by (id, payload with nulls last, ...) makes the first hit the
+    # lowest containing id and, among its containing parts, the smallest
+    # non-null payload.
+    nulls_last = [F.col(c).isNull().alias(f"_null_{c}") for c in payload]
+    entry = F.struct("polygon_id", *nulls_last, *payload, "min_lon", "max_lon", "min_lat", "max_lat",
+                     "outer", "holes")
     return (parts
             .select(F.explode(F.sequence("x0", "x1")).alias(_CX), "y0", "y1", entry.alias("c"))
             .select(_CX, F.explode(F.sequence("y0", "y1")).alias(_CY), "c")
@@ -158,7 +164,8 @@ def locate_first(points: DataFrame, polygons: DataFrame, lon: str = "longitude",
     """Tag every point with the lowest containing polygon id, or -1.
 
     A polygon id covers the union of its rows.  Every input row is kept,
-    repeats included.  ``payload`` columns of the chosen polygon row are
+    repeats included.  ``payload`` columns are taken from the chosen id's
+    containing rows (the smallest non-null value when its parts differ) and
     appended (null when nothing contains the point).  ``spread`` evens out
     an under-split table scan before the containment test.
     """

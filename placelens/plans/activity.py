@@ -33,7 +33,7 @@ BACKFILL_GAP_REPORT_SQL = ("SELECT 'us' AS cntry, CAST(d AS DATE) AS dt, CAST(h
                            "FROM range(DATE '2016-05-01', DATE '2016-06-01', INTERVAL 1 DAY) t(d), range(24) u(h) "
                            "WHERE NOT EXISTS (SELECT 1 FROM pings WHERE cntry = 'us' AND pings.dt = CAST(d AS DATE) "
                            "AND pings.hour = h)")
-LOCATE_FIRST_SQL = ("WITH pt AS (SELECT row_number() OVER () AS rid, request_id, latitude, longitude, "
+LOCATE_FIRST_SQL = ("WITH pt AS MATERIALIZED (SELECT row_number() OVER () AS rid, request_id, latitude, longitude, "
                     "longitude AS px, latitude AS py FROM pings), " + sqlf.layer("block_shapes", "blk") + ", "
                     + sqlf.hits("pt", "blk", "bh") + " SELECT pt.request_id, pt.latitude, pt.longitude, "
                     "coalesce(min(bh.polygon_id), -1) AS polygon_id FROM pt LEFT JOIN bh USING (rid) "
@@ -53,7 +53,7 @@ POLYGON_CELLS_SQL = ("WITH b AS (SELECT polygon_id, min(list_min([v.lon for v in
                      "SELECT DISTINCT polygon_id, cx, cy FROM b, "
                      "range(CAST(floor(x0 * 64) AS BIGINT), CAST(floor(x1 * 64) AS BIGINT) + 1) t(cx), "
                      "range(CAST(floor(y0 * 64) AS BIGINT), CAST(floor(y1 * 64) AS BIGINT) + 1) u(cy)")
-LOCATE_ALL_SQL = ("WITH pt AS (SELECT row_number() OVER () AS rid, request_id, latitude, longitude, "
+LOCATE_ALL_SQL = ("WITH pt AS MATERIALIZED (SELECT row_number() OVER () AS rid, request_id, latitude, longitude, "
                   "longitude AS px, latitude AS py FROM pings), " + sqlf.layer("fence_shapes", "fz") + ", "
                   + sqlf.hits("pt", "fz", "fh") + " SELECT pt.request_id, pt.latitude, pt.longitude, "
                   "coalesce(list_sort(list_distinct(list(fh.polygon_id) FILTER (WHERE fh.polygon_id IS NOT NULL))), "

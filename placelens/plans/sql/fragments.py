@@ -17,14 +17,14 @@ def layer(table: str, name: str, extra: str = "") -> str:
             f"FROM {table} WHERE polygon_id IS NOT NULL)")
 
 
-def hits(points: str, polys: str, name: str) -> str:
+def hits(points: str, polys: str, name: str, extra: str = "") -> str:
     """(rid, polygon_id) of every containing polygon, as CTE ``name``; points carry rid, px, py."""
-    return (f"{name} AS (SELECT p.rid, g.polygon_id FROM {points} p JOIN {polys} g "
+    return (f"{name} AS (SELECT p.rid, g.polygon_id{extra} FROM {points} p JOIN {polys} g "
             "ON p.px BETWEEN g.x0 AND g.x1 AND p.py BETWEEN g.y0 AND g.y1 AND " + INSIDE + ")")
 
 
 # Lean pings counted by block: us, 'tll', not a too-frequent device.
-HOURLY = ("lp AS (SELECT row_number() OVER () AS rid, uid, dt, hour, lon AS px, lat AS py FROM "
+HOURLY = ("lp AS MATERIALIZED (SELECT row_number() OVER () AS rid, uid, dt, hour, lon AS px, lat AS py FROM "
           "(SELECT uid, dt, hour, longitude AS lon, latitude AS lat FROM pings WHERE cntry = 'us' "
           "AND loc_score = 'tll' AND too_freq_uid = false)), "
           + layer("block_shapes", "blk") + ", " + hits("lp", "blk", "bh") + ", "
@@ -50,7 +50,7 @@ SUPPLY = ("sup AS (SELECT geoblkid, count(*) AS uidcnt, sum(reqcnt) AS reqcnt FR
 
 ACTIVITY = ", ".join([HOURLY, DAILY, WEEKLY, SNAPSHOT, STATS, SUPPLY])
 
-VISITS = ("tp AS (SELECT row_number() OVER () AS rid, *, longitude AS px, latitude AS py FROM pings "
+VISITS = ("tp AS MATERIALIZED (SELECT row_number() OVER () AS rid, *, longitude AS px, latitude AS py FROM pings "
           "WHERE cntry = 'us' AND loc_score = 'tll' AND is_repeated_user = true AND too_freq_uid = false), "
           + layer("fence_shapes", "fz") + ", " + hits("tp", "fz", "fh") + ", "
           "fp AS (SELECT rid, poi, max(CASE WHEN polygon_id = poi THEN 1 ELSE 0 END) AS instore, "
@@ -171,12 +171,13 @@ RESPONSE = ("imp AS (SELECT header.request_id AS request_id, prod_type, country,
             "JOIN loc ON loc.request_id = imp.request_id AND loc.country = imp.country AND loc.dt = imp.dt), "
             "zoned AS (SELECT f.*, z.timezone FROM facts f JOIN zip_zones z ON f.zipcode = z.zipcode "
             "WHERE z.timezone IN (SELECT name FROM pg_timezone_names())), "
-            "lt AS (SELECT row_number() OVER () AS rid, *, longitude AS px, latitude AS py, "
+            "lt AS MATERIALIZED (SELECT row_number() OVER () AS rid, *, longitude AS px, latitude AS py, "
             "timezone(timezone, timezone('UTC', CAST(dt AS TIMESTAMP) + hour * INTERVAL 1 HOUR)) AS lts "
             "FROM zoned), "
-            + layer("landuse_shapes", "lu", ", cat") + ", " + hits("lt", "lu", "lh") + ", "
+            + layer("landuse_shapes", "lu", ", cat") + ", " + hits("lt", "lu", "lh", ", g.cat") + ", "
             "firstlu AS (SELECT rid, min(polygon_id) AS pid FROM lh GROUP BY rid), "
-            "lucat AS (SELECT polygon_id AS pid, max(cat) AS cat FROM landuse_shapes GROUP BY polygon_id), "
+            "lucat AS (SELECT lh.rid, min(lh.cat) AS cat FROM lh JOIN firstlu f ON lh.rid = f.rid "
+            "AND lh.polygon_id = f.pid GROUP BY lh.rid), "
             "tagged AS (SELECT lt.request_id, lt.ctr, lt.sar, lt.country, lt.dt, lt.hour, CAST(lts AS DATE) AS "
-            "local_dt, hour(lts) AS local_hour, lucat.cat FROM lt JOIN firstlu USING (rid) JOIN lucat USING (pid) "
+            "local_dt, hour(lts) AS local_hour, lucat.cat FROM lt JOIN lucat USING (rid) "
             "WHERE lucat.cat IS NOT NULL)")
