@@ -134,7 +134,14 @@ def brand_threshold_tuning(spark: SparkSession, root: str, start: float = 0.001,
 
 
 def reach_hit_rate_curve(spark: SparkSession, root: str, cut: str = "2016-05-16") -> DataFrame:
-    """Share of a brand's later new visitors reached as target blocks are added in rank order."""
+    """Share of a brand's new visitors after ``cut`` reached as target blocks are added.
+
+    Blocks are ranked by the whole targeting chain run on pings dated before
+    ``cut`` only; visitors are those whose first visit to the brand is on or
+    after ``cut``; a visitor counts as reached at rank k when a block of rank
+    <= k saw the device before ``cut``.
+    """
     ws = Workspace.open(spark, root, "reach_hit_rate_curve")
-    return tuning.hit_rate_curve(chains.reach(ws), chains.visits(ws), ws.table("pois"),
-                                 chains.daily(ws), cut)
+    past = ws.until(cut)
+    return tuning.hit_rate_curve(chains.reach(past), chains.visits(ws), ws.table("pois"),
+                                 chains.daily(past), cut)

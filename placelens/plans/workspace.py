@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placelens.session import new_run_dir
 from placelens.sources import slices
@@ -20,6 +21,7 @@ class Workspace:
     root: str
     out: str
     hour_slices: bool = False
+    before: str | None = None
     _cache: dict = field(default_factory=dict)
 
     @classmethod
@@ -30,7 +32,17 @@ class Workspace:
         return cls(spark, root.rstrip("/"), out or new_run_dir(spark, job), hour_slices)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        if self.before is not None and name == "pings":
+            df = df.where(F.col("dt") < F.lit(self.before).cast("date"))
+        return df
+
+    def until(self, before: str) -> "Workspace":
+        """A workspace over the same inputs that sees only pings dated before ``before``.
+
+        Its stages are written to their own subfolder.
+        """
+        return Workspace(self.spark, self.root, f"{self.out}/before-{before}", self.hour_slices, before)
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"

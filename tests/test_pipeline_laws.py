@@ -122,3 +122,32 @@ def test_align_audiences_counts_add_up(spark, sf001):
     lists = {r["geoblkid"]: r["uids"] for r in activity.block_user_lists(spark, sf001).collect()}
     day = {r["geoblkid"]: r["day_uidcnt"] for r in rows if r["day_uidcnt"] > 0}
     assert day == {b: len([u for u in s.split("|") if u]) for b, s in lists.items() if s}
+
+
+def test_hit_rate_curve_rises_and_stays_in_range(spark, sf001):
+    rows = targeting.reach_hit_rate_curve(spark, sf001).orderBy("brandid", "fencetype", "rank").collect()
+    assert rows
+    prev = {}
+    for r in rows:
+        key = (r["brandid"], r["fencetype"])
+        assert 0 <= r["reached"] <= r["visitors"] and 0.0 <= r["hit_rate"] <= 1.0
+        assert r["reached"] >= prev.get(key, 0)
+        prev[key] = r["reached"]
+
+
+def test_tuned_thresholds_select_what_they_claim(spark, sf001):
+    ws = Workspace.open(spark, sf001, "tuning-law")
+    scaled = tg.scale_reach(chains.reach(ws)).collect()
+    from placelens.operators import tuning
+    tuned = tuning.tune_thresholds(spark.createDataFrame(scaled), start=0.001, goal=0.05).collect()
+    assert tuned
+    for t in tuned:
+        chosen = [s for s in scaled if s["brandid"] == t["brandid"] and s["fencetype"] == t["fencetype"]
+                  and s["tscore"] <= t["threshold"]]
+        assert abs(t["threshold"] - 0.001 * 2 ** t["steps"]) < 1e-12
+        assert t["blocks"] == len(chosen)
+        assert t["reach"] == max(s["aggreqpct"] for s in chosen)
+        assert t["goal_met"] == (t["reach"] >= 0.05)
+        if t["goal_met"] and t["steps"] > 0:
+            smaller = [s for s in chosen if s["tscore"] <= t["threshold"] / 2]
+            assert not smaller or max(s["aggreqpct"] for s in smaller) < 0.05
