@@ -151,3 +151,14 @@ def test_tuned_thresholds_select_what_they_claim(spark, sf001):
         if t["goal_met"] and t["steps"] > 0:
             smaller = [s for s in chosen if s["tscore"] <= t["threshold"] / 2]
             assert not smaller or max(s["aggreqpct"] for s in smaller) < 0.05
+
+
+def test_residential_labels_follow_their_rule(spark, sf001):
+    from placelens.plans import labels
+    rows = labels.residential_block_labels(spark, sf001).collect()
+    assert rows and any(r["residential"] for r in rows) and not all(r["residential"] for r in rows)
+    for r in rows:
+        total = r["night_uidcnt"] + r["day_uidcnt"]
+        if total:
+            assert abs(r["night_share"] - r["night_uidcnt"] / total) < 1e-12
+        assert r["residential"] == (total >= 5 and r["night_share"] is not None and r["night_share"] >= 0.5)
