@@ -36,6 +36,7 @@ def test_unusable_zones(spark):
 
 
 def test_metrics_from_json_and_response_means(spark):
+    # Model-output texts made up for the test, one of them deliberately broken.
     details = spark.createDataFrame(
         [(("a",), ('{"ctr": 0.25, "sar": 0.5}',)), (("b",), ('{"ctr": 0.75}',)), (("c",), ("{not json",)),
          (("d",), ('{"ctr": "0.5", "sar": "n/a"}',)), (("e",), ('{"ctr": 5e-01, "sar": null}',))],
