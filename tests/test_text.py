@@ -26,3 +26,14 @@ def test_export_writes_plain_lines_with_null_markers(spark):
     export_tsv(df, folder)
     lines = sorted(r["line"] for r in read_lines(spark, folder).collect())
     assert lines == ['k1\t5:[{"Type": 0, "Score": 0.50000}]\t7', "k2\t\\N\t\\N"]
+
+
+def test_gap_report_ignores_other_countries(spark):
+    import datetime
+
+    from placelens.sources.slices import missing_slices
+    d = datetime.date(2016, 5, 1)
+    src = spark.createDataFrame([("us", d, h) for h in range(24) if h != 5] + [("gb", d, 5), ("us", d, 7)],
+                                "cntry string, dt date, hour int")
+    gaps = [tuple(r) for r in missing_slices(src, "2016-05-01", "2016-05-02", "us").orderBy("dt", "hour").collect()]
+    assert gaps == [("us", d, 5)] + [("us", datetime.date(2016, 5, 2), h) for h in range(24)]
