@@ -3,7 +3,7 @@
 A byte goes if it is covered by a string of ``LENGTH`` bytes that also starts in
 a document of a smaller key.  What is indexed are the suffixes of all texts, cut
 to that length.  To bring equal ones together without sending each on its own,
-every window of ``LENGTH`` bytes names the 16 bytes of smallest hash in it as its
+every window of ``LENGTH`` bytes names the ten bytes of smallest hash in it as its
 anchor.  Neighbouring windows mostly share an anchor, so they travel as one short
 piece of text, and equal windows have equal anchors and thus meet in one part of
 the index, wherever they stand.
@@ -33,7 +33,7 @@ from placelens.llm.shared import _BASE, _BYTE_VALUES, _INVERSE, mixed, pieces, p
 from placelens.sources.tables import read_table
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 10  # bytes, from 9 to 16
 BATCH = 1 << 16
 FLUSH_BYTES = 48 << 20
 
@@ -47,10 +47,10 @@ def _eights(data: np.ndarray) -> np.ndarray:
 
 
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 16 bytes from each position on; the last 15 are of no use."""
+    """A hash of the ``ANCHOR`` bytes from each position on; at the end of ``data`` it is of no use."""
     eights = _eights(data)
     later = np.zeros(len(data), np.uint64)
-    later[:-8] = eights[8:]
+    later[:8 - ANCHOR] = eights[ANCHOR - 8:]
     return mixed(eights * np.uint64(_BASE) + later)
 
 
@@ -91,7 +91,7 @@ def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
 def _pack(columns: dict[str, np.ndarray], text: np.ndarray, settled: np.ndarray) -> bytes:
     """The pieces of one part as bytes: their numbers, their texts, and settled spans (id, start, end)."""
     head = np.array([len(columns["ids"]), len(text), len(settled)], np.int64)
-    return zstandard.compress(b"".join([head.tobytes(), *[columns[k].astype(t).tobytes() for k, t in _PARTS.items()], text.tobytes(), settled.tobytes()]), 3)
+    return zstandard.compress(b"".join([head.tobytes(), *[np.diff(columns[k].astype(t), prepend=t(0)).tobytes() for k, t in _PARTS.items()], text.tobytes(), settled.tobytes()]), 6)
 
 
 def _unpack(packed: bytes) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
@@ -99,7 +99,7 @@ def _unpack(packed: bytes) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarra
     n, size, done = np.frombuffer(raw, np.int64, 3)
     at, columns = 24, {}
     for k, t in _PARTS.items():
-        columns[k] = np.frombuffer(raw, t, n, at)
+        columns[k] = np.cumsum(np.frombuffer(raw, t, n, at), dtype=t)
         at += n * np.dtype(t).itemsize
     return columns, np.frombuffer(raw, np.uint8, size, at), np.frombuffer(raw, np.int64, 3 * done, at + size).reshape(-1, 3)
 
@@ -207,7 +207,7 @@ def _repeats(table: pa.Table) -> pa.Table:
     length = windows + LENGTH - 1
     at = np.cumsum(length) - length
     # A piece whose anchor stands in no other text can't hold a repeat.
-    keys = _anchor_hashes(text)[at + anchors] if len(text) else np.zeros(0, np.uint64)
+    keys = span_hashes(_gather(text, at + anchors, np.full(len(at), ANCHOR)), np.arange(len(at)) * ANCHOR, np.arange(1, len(at) + 1) * ANCHOR)
     order = np.lexsort((ids, keys))
     new = np.ones(len(order), bool)
     new[1:] = keys[order[1:]] != keys[order[:-1]]
