@@ -7,10 +7,10 @@ names, which keeps the estimate unbiased.  A few bins make a band, and documents
 with an equal band meet in a bucket.
 
 Documents with equal sets are merged first.  A bucket first
-only offers the edges of a star around its smallest member.  Every edge is
+only offers the edges of a star around one of its members.  Every edge is
 confirmed on the full sets.  A bucket whose members still belong to several
-components gets a second star around a member of its smallest component, and at
-last a star around every member outside its largest component.  So each pair in
+components gets more stars, each around another member of its largest component,
+and at last a star around every member outside that component.  So each pair in
 a bucket is either compared or known to be connected, and a large group of
 copies, which the first star joins, never becomes all pairs.
 """
@@ -29,6 +29,7 @@ from placelens.sources.tables import read_table
 SIMILARITY_PERCENT = 80
 BANDS = 32
 BINS_PER_BAND = 5
+STARS = 3  # of each bucket, before all of its members outside the largest component are compared
 
 _BINS = BANDS * BINS_PER_BAND
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -49,10 +50,10 @@ def _shingles(column: pa.Array, length: int):
             if high - low >= length:
                 yield np.unique(runs[low:high - length + 1])
             elif high > low:
-                whole = np.uint64(high - low)
-                for h in hashes[low:high]:
-                    whole = mixed(np.array([whole]))[0] + h
-                yield np.array([whole], np.uint64)
+                whole = np.full(1, high - low, np.uint64)
+                for k in range(low, high):
+                    whole = mixed(whole) + hashes[k:k + 1]
+                yield whole
             else:
                 yield np.zeros(0, np.uint64)
 
@@ -150,26 +151,23 @@ def _star(buckets: DataFrame, hubs: DataFrame) -> DataFrame:
 def _linked_sets(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
     """``node`` and ``root`` of all sets with a similar set among the members (band, id) of their buckets."""
     links = roots = None
-    for stars in ("first", "smallest", "all"):
+    for turn in range(STARS + 1):
         if roots is None:
             members = buckets.withColumn("root", F.col("id"))
         else:
             members = buckets.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-        parts = save(members.groupBy("band", "root").agg(F.count("*").alias("n"), F.min("id").alias("hub")), "bucket-parts")
+        parts = members.groupBy("band", "root").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("hub"))
         bands = parts.groupBy("band").agg(
-            F.count("*").alias("parts"), F.min_by("hub", "hub" if stars == "first" else F.struct("n", "hub")).alias("hub"),
-            F.min_by("root", "hub" if stars == "first" else F.struct("n", "hub")).alias("hub_root"),
-            F.max_by("root", F.struct("n", "hub")).alias("main")).where("parts > 1")
-        if stars == "all":
-            hubs = members.join(bands.select("band", "main"), "band").where("root <> main").select("band", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
-        else:
-            hubs = save(bands.select("band", "hub", "hub_root"), "hubs")
+            F.count("*").alias("parts"), F.max_by(F.struct("hub", "root"), F.struct("n", "hub")).alias("main")).where("parts > 1")
+        hubs = save(bands.select("band", F.col("main.hub").alias("hub"), F.col("main.root").alias("hub_root")), "hubs")
+        if turn == STARS:
+            hubs = members.join(hubs, "band").where("root <> hub_root").select("band", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
         found = save(_confirmed(_star(members, hubs), sets), "confirmed")
-        if found.isEmpty() and stars == "all":
+        if turn == STARS and found.isEmpty():
             return roots
         links = found if links is None else links.union(found)
         roots = components(links)
-        if stars != "all":  # a hub has met all others of its bucket
+        if turn < STARS:  # a hub has met all others of its bucket
             buckets = save(members.join(hubs, ["band"]).where("id <> hub").select("band", "id"), "buckets")
     return roots
 

@@ -3,7 +3,7 @@
 A byte goes if it is covered by a string of ``LENGTH`` bytes that also starts in
 a document of a smaller key.  What is indexed are the suffixes of all texts, cut
 to that length.  To bring equal ones together without sending each on its own,
-every window of ``LENGTH`` bytes names the ten bytes of smallest hash in it as its
+every window of ``LENGTH`` bytes names the twelve bytes of smallest hash in it as its
 anchor.  Neighbouring windows mostly share an anchor, so they travel as one short
 piece of text, and equal windows have equal anchors and thus meet in one part of
 the index, wherever they stand.
@@ -33,8 +33,8 @@ from placelens.llm.shared import _BASE, _BYTE_VALUES, _INVERSE, mixed, pieces, p
 from placelens.sources.tables import read_table
 
 LENGTH = 50
-ANCHOR = 10  # bytes, from 9 to 16
-BATCH = 1 << 16
+ANCHOR = 12  # bytes, from 9 to 16
+BATCH = 1 << 18
 FLUSH_BYTES = 48 << 20
 
 _PARTS = {"ids": np.int64, "starts": np.uint32, "windows": np.uint8, "anchors": np.uint8}
@@ -175,24 +175,25 @@ class Levels:
 
         ``prints`` are the suffixes' fingerprints; no key is smaller than those of the batches before.
         """
-        place = np.lexsort((ids, prints))
+        place = np.argsort(prints)
         prints, ids = prints[place], ids[place]
         new = np.ones(len(prints), bool)
         new[1:] = prints[1:] != prints[:-1]
         first = np.flatnonzero(new)
-        repeated = ids > ids[first][np.cumsum(new) - 1]
+        owners = np.minimum.reduceat(ids, first) if len(first) else ids
+        repeated = ids > owners[np.cumsum(new) - 1]
         for known, owner in self.levels:
             at = np.minimum(np.searchsorted(known, prints), len(known) - 1)
             repeated |= (known[at] == prints) & (owner[at] < ids)
-        level = prints[first], ids[first]
+        level = prints[first], owners
         while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
             known, owner = self.levels.pop()
-            both, owners = np.concatenate([known, level[0]]), np.concatenate([owner, level[1]])
+            both, keys = np.concatenate([known, level[0]]), np.concatenate([owner, level[1]])
             order = np.argsort(both, kind="stable")  # the older level, and so the smaller key, comes first
-            both, owners = both[order], owners[order]
+            both, keys = both[order], keys[order]
             new = np.ones(len(both), bool)
             new[1:] = both[1:] != both[:-1]
-            level = both[new], owners[new]
+            level = both[new], keys[new]
         self.levels.append(level)
         answer = np.empty(len(repeated), bool)
         answer[place] = repeated
