@@ -89,10 +89,10 @@ def sampled_copies(docs: DataFrame, text: str = "text", source: str = "source",
 def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", **how) -> DataFrame:
     """The documents of the mix with their columns as they were, one row for each copy taken."""
     taken = sampled_copies(docs, text, source, key, **how).where("copies > 0").select(
-        F.col(key).alias("_taken_key"), F.col("copies").alias("_copies"))
-    return (docs.join(taken, F.col(key) == F.col("_taken_key"))
-            .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .drop("_taken_key", "_copies"))
+        F.col(key).alias("_corpus_taken_key"), F.col("copies").alias("_corpus_copies"))
+    return (docs.join(taken, F.col(key) == F.col("_corpus_taken_key"))
+            .withColumn("_corpus_copies", F.explode(F.sequence(F.lit(1), F.col("_corpus_copies").cast("int"))))
+            .drop("_corpus_taken_key", "_corpus_copies"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -201,8 +201,8 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 5) -> DataFrame:
     """The documents without those that nearly repeat one of a smaller key."""
-    dropped = group_near_duplicates(docs, text, key, length).where("not kept").select(F.col(key).alias("_dropped"))
-    return docs.join(dropped, F.col(key) == F.col("_dropped"), "left_anti")
+    dropped = group_near_duplicates(docs, text, key, length).where("not kept").select(F.col(key).alias("_corpus_dropped"))
+    return docs.join(dropped, F.col(key) == F.col("_corpus_dropped"), "left_anti")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -199,8 +199,8 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url", name: s
     host = F.lower(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]+)", 1))
     host = F.when(host != "", host)
     wrappers = save(infer_wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))).where(F.col("pages") >= MIN_PAGES), "page-wrappers")
-    known = wrappers.select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
-    return pages.join(known, host == F.col("_host"), "left").withColumn(name, _extracted(F.col(page), F.col("_wrapper"))).drop("_host", "_wrapper")
+    known = wrappers.select(F.col("host").alias("_corpus_host"), F.col("wrapper").alias("_corpus_wrapper"))
+    return pages.join(known, host == F.col("_corpus_host"), "left").withColumn(name, _extracted(F.col(page), F.col("_corpus_wrapper"))).drop("_corpus_host", "_corpus_wrapper")
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:

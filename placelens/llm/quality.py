@@ -143,7 +143,7 @@ def judge(docs: DataFrame, text: str = "text", verdict: str = "quality") -> Data
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that the rules judge to be good prose, with their columns as they were."""
-    name = "_verdict_of_rules"
+    name = "_corpus_verdict_of_rules"
     return judge(docs, text, name).where(F.col(name)["kept"]).drop(name)
 
 

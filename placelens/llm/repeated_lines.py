@@ -65,14 +65,14 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     equal key count as one document, whose lines are numbered alike.  A column
     named ``removed`` is replaced.
     """
-    lines = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.explode(units(min_words)(F.col(text))).alias("u"))
-             .select("_key", "u.line", "u.digest"))
-    first = lines.groupBy("digest").agg(F.min(F.struct("_key", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = (lines.join(first.select("digest", "first"), "digest").where(F.struct("_key", "line") != F.col("first"))
-            .groupBy("_key").agg(F.collect_set("line").alias("_gone")))
-    return (docs.join(gone.hint("shuffle_hash"), F.col(key) == F.col("_key"), "left")
-            .withColumn("_cut", _without(F.col(text), F.col("_gone")))
-            .withColumn(text, F.col("_cut.text")).withColumn("removed", F.col("_cut.removed")).drop("_key", "_gone", "_cut"))
+    lines = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_corpus_key"), F.explode(units(min_words)(F.col(text))).alias("u"))
+             .select("_corpus_key", "u.line", "u.digest"))
+    first = lines.groupBy("digest").agg(F.min(F.struct("_corpus_key", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = (lines.join(first.select("digest", "first"), "digest").where(F.struct("_corpus_key", "line") != F.col("first"))
+            .groupBy("_corpus_key").agg(F.collect_set("line").alias("_corpus_gone")))
+    return (docs.join(gone.hint("shuffle_hash"), F.col(key) == F.col("_corpus_key"), "left")
+            .withColumn("_corpus_cut", _without(F.col(text), F.col("_corpus_gone")))
+            .withColumn(text, F.col("_corpus_cut.text")).withColumn("removed", F.col("_corpus_cut.removed")).drop("_corpus_key", "_corpus_gone", "_corpus_cut"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

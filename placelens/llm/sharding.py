@@ -28,12 +28,12 @@ def numbered(rows: DataFrame, within: list[str], order: list[str], name: str, bu
     each counted on its own, plus the sizes of the buckets before it, so no task
     numbers a whole group.  Rows that are alike in that column stay together.
     """
-    split = rows.withColumn("_bucket", F.pmod(F.xxhash64(order[0]), F.lit(buckets)).cast("int"))
-    keys = [*within, "_bucket"]
-    before = F.sum("count").over(Window.partitionBy(*within).orderBy("_bucket")) - F.col("count")
-    sizes = split.groupBy(*keys).count().select(*keys, before.alias("_before"))
+    split = rows.withColumn("_corpus_bucket", F.pmod(F.xxhash64(order[0]), F.lit(buckets)).cast("int"))
+    keys = [*within, "_corpus_bucket"]
+    before = F.sum("count").over(Window.partitionBy(*within).orderBy("_corpus_bucket")) - F.col("count")
+    sizes = split.groupBy(*keys).count().select(*keys, before.alias("_corpus_before"))
     return (split.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
-            .join(sizes, keys).withColumn(name, F.col(name) + F.col("_before")).drop("_bucket", "_before"))
+            .join(sizes, keys).withColumn(name, F.col(name) + F.col("_corpus_before")).drop("_corpus_bucket", "_corpus_before"))
 
 
 def _exchange(rows: DataFrame) -> DataFrame:
@@ -74,18 +74,18 @@ def assign_shards(rows: DataFrame, link: str, shards: int = SHARDS, rounds: int
     shards.  Repeated rows are rows of their own.  ``rows`` is saved once, as
     every round comes back to it.
     """
-    named = save(rows.withColumn("_row", F.monotonically_increasing_id()), "shard-rows")
+    named = save(rows.withColumn("_corpus_row", F.monotonically_increasing_id()), "shard-rows")
     most = max(1, named.count() // (4 * shards))
-    links = named.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("_link")).agg(F.count("*").alias("_size")).where("_size > 1")
-    part = F.pmod(F.xxhash64("_row"), F.ceil(F.col("_size") / most))
-    start = (named.join(links, F.col(link) == F.col("_link"), "left")
-             .select(F.col("_row").alias("row"), F.when(F.col("_size") > 1, F.xxhash64("_link", part)).alias("link"))
+    links = named.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("_corpus_link")).agg(F.count("*").alias("_corpus_size")).where("_corpus_size > 1")
+    part = F.pmod(F.xxhash64("_corpus_row"), F.ceil(F.col("_corpus_size") / most))
+    start = (named.join(links, F.col(link) == F.col("_corpus_link"), "left")
+             .select(F.col("_corpus_row").alias("row"), F.when(F.col("_corpus_size") > 1, F.xxhash64("_corpus_link", part)).alias("link"))
              .withColumn("mate", F.coalesce("link", F.xxhash64("row"))))
     placed = numbered(start, [], ["mate", "row"], "place").select("row", "link", "mate", (F.col("place") % shards).cast("int").alias("shard"))
     for _ in range(rounds):
         placed = _exchange(placed)
     placed = numbered(placed.select("row", "shard"), ["shard"], ["row"], "slot")
-    return named.join(placed, F.col("_row") == F.col("row")).drop("_row", "row")
+    return named.join(placed, F.col("_corpus_row") == F.col("row")).drop("_corpus_row", "row")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

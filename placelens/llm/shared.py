@@ -4,6 +4,9 @@ The scanning functions work on the raw UTF-8 bytes of an Arrow string column.
 They go through a column in pieces of about one megabyte, so that a task's
 memory depends on its longest single text and not on the size of a batch.
 A word is a run of characters other than space and ``\\x09``-``\\x0D``.
+
+Operators name the columns that they add for a while with ``_corpus_`` in front,
+so tables may have any other columns.
 """
 
 from __future__ import annotations

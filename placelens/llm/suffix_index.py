@@ -237,7 +237,7 @@ def _repeats(table: pa.Table) -> pa.Table:
 
 
 def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", parts: int | None = None) -> DataFrame:
-    """For each key with repeats: ``_key`` and ``_spans``, a list of byte spans, each as start * 2**31 + end.
+    """For each key with repeats: ``_corpus_key`` and ``_corpus_spans``, a list of byte spans, each as start * 2**31 + end.
 
     Spans may overlap.  ``parts`` of the index, twice the shuffle partitions if
     not given, should grow with the data, as a task holds one of them at a time.
@@ -246,7 +246,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", par
     whole = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), F.col(text))
     packed = whole.mapInArrow(_split(parts), StructType([StructField("part", LongType()), StructField("packed", BinaryType())]))
     spans = packed.groupBy("part").applyInArrow(_repeats, StructType([StructField("id", LongType()), StructField("span", LongType())]))
-    return spans.groupBy(F.col("id").alias("_key")).agg(F.collect_list("span").alias("_spans"))
+    return spans.groupBy(F.col("id").alias("_corpus_key")).agg(F.collect_list("span").alias("_corpus_spans"))
 
 
 def _kept(text: bytes, spans: np.ndarray | None) -> tuple[bytes, int]:
@@ -285,7 +285,7 @@ def _cleaned(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _with_spans(docs: DataFrame, text: str, key: str) -> DataFrame:
     spans = repeated_spans(docs, text, key)
-    return docs.join(spans.hint("shuffle_hash"), F.col(key) == F.col("_key"), "left")
+    return docs.join(spans.hint("shuffle_hash"), F.col(key) == F.col("_corpus_key"), "left")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -297,11 +297,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     remove from each other, but share what the others remove.  The halves of a
     character that a cut goes through are dropped.
     """
-    cut = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(_cleaned(F.col(text), F.col("_spans")))
+    cut = F.when(F.col("_corpus_spans").isNull(), F.col(text)).otherwise(_cleaned(F.col(text), F.col("_corpus_spans")))
     return _with_spans(docs, text, key).withColumn(text, cut).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats an earlier one, and a digest of what is left."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return _with_spans(docs, "text", "doc_id").select("doc_id", _digest("text", "_spans").alias("d")).select("doc_id", "d.*")
+    return _with_spans(docs, "text", "doc_id").select("doc_id", _digest("text", "_corpus_spans").alias("d")).select("doc_id", "d.*")

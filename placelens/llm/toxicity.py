@@ -176,9 +176,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     the model; without labels, the weights are those of ``PATTERNS`` and no insult
     is known.  Rows and other columns stay as they are.
     """
-    chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("_key"), "toxic")
-              .orderBy(F.xxhash64("_key"), "_key").limit(sample))
-    taught = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("text", "toxic")
+    chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("_corpus_key"), "toxic")
+              .orderBy(F.xxhash64("_corpus_key"), "_corpus_key").limit(sample))
+    taught = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(chosen), F.col(key) == F.col("_corpus_key")).select("text", "toxic")
     insults = learn_insults(taught)
     counts = pattern_counts(insults)
     seen = taught.select(counts("text").alias("c"), "toxic").groupBy("c", "toxic").count().collect()
