@@ -84,8 +84,8 @@ def assign_shards(rows: DataFrame, link: str, shards: int = SHARDS, rounds: int
     placed = numbered(start, [], ["mate", "row"], "place").select("row", "link", "mate", (F.col("place") % shards).cast("int").alias("shard"))
     for _ in range(rounds):
         placed = _exchange(placed)
-    placed = numbered(placed.select("row", "shard"), ["shard"], ["row"], "slot")
-    return named.join(placed, F.col("_corpus_row") == F.col("row")).drop("_corpus_row", "row")
+    placed = numbered(placed.select(F.col("row").alias("_corpus_id"), "shard"), ["shard"], ["_corpus_id"], "slot")
+    return named.join(placed, F.col("_corpus_row") == F.col("_corpus_id")).drop("_corpus_row", "_corpus_id")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
