@@ -13,7 +13,11 @@ def json_number(text: Column, key: str) -> Column:
     gives that number.  A missing key, JSON null, a non-numeric string,
     NaN or infinity, or text that is not a valid JSON object gives null.
     """
-    is_object = F.json_object_keys(text).isNotNull()
-    value = F.get_json_object(text, f"$.{key}").try_cast("double")
+    # Within brackets, anything before or after the object is an error or a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    is_object = whole.isNotNull() & alone & F.json_object_keys(text).isNotNull()
+    written = F.get_json_object(text, f"$.{key}")
+    value = F.when(written.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), written.try_cast("double"))
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(is_object & finite, value)

@@ -118,39 +118,16 @@ def cell_candidates(polygons: DataFrame, cells_per_degree: int,
 
 def _with_candidates(points: DataFrame, polygons: DataFrame, lon: str, lat: str,
                      cells_per_degree: int, payload: Sequence[str],
-                     broadcast_limit_bytes: int, spread: bool) -> DataFrame:
+                     broadcast_limit_bytes: int) -> DataFrame:
     widest, size = layer_profile(polygons, cells_per_degree)
     cand = cell_candidates(polygons, cells_per_degree, payload, widest=widest)
     if size <= broadcast_limit_bytes:
         cand = F.broadcast(cand)
-        if spread:
-            points = _spread(points)
     keyed = points.select("*", cell_index(F.col(lon), cells_per_degree).alias(_CX),
                           cell_index(F.col(lat), cells_per_degree).alias(_CY))
     return keyed.join(cand, [_CX, _CY], "left")
 
 
-def _spread(points: DataFrame) -> DataFrame:
-    """Spread points over all task slots when their source yields fewer splits.
-
-    The containment test is CPU-bound and runs where the points are.  A
-    scan with fewer partitions than the cluster has task slots (a few large
-    row groups, say) would leave slots idle, so such input is spread
-    round-robin first; a finely split scan is left as it is.  Meant for
-    points read straight from a table: asking for the partition count of a
-    plan with shuffles would run those shuffles.
-    """
-    if points.isStreaming:
-        return points
-    try:
-        slots = points.sparkSession.sparkContext.defaultParallelism
-        splits = points.rdd.getNumPartitions()
-    except Exception:
-        # A remote session exposes neither; leave the partitioning to Spark.
-        return points
-    return points.repartition(slots) if splits < slots else points
-
-
 def _hits(lon: str, lat: str) -> Column:
     x, y = F.col(lon), F.col(lat)
     return F.filter(F.col(_CAND), lambda c: in_bbox(c, x, y) & edges_contain(c["outer"], x, y)
@@ -160,18 +137,17 @@ def _hits(lon: str, lat: str) -> Column:
 def locate_first(points: DataFrame, polygons: DataFrame, lon: str = "longitude",
                  lat: str = "latitude", out: str = "polygon_id", cells_per_degree: int = 256,
                  payload: Sequence[str] = (),
-                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT, spread: bool = False) -> DataFrame:
+                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Tag every point with the lowest containing polygon id, or -1.
 
     A polygon id covers the union of its rows.  Every input row is kept,
     repeats included.  ``payload`` columns are taken from the chosen id's
     containing rows (the smallest non-null value when its parts differ) and
-    appended (null when nothing contains the point).  ``spread`` evens out
-    an under-split table scan before the containment test.
+    appended (null when nothing contains the point). 
     """
     cols = points.columns
     joined = _with_candidates(points, polygons, lon, lat, cells_per_degree, payload,
-                              broadcast_limit_bytes, spread)
+                              broadcast_limit_bytes)
     first = F.get(_hits(lon, lat), 0)
     return joined.select(*[F.col(c) for c in cols],
                          F.coalesce(first["polygon_id"], F.lit(-1).cast("bigint")).alias(out),
@@ -179,17 +155,19 @@ def locate_first(points: DataFrame, polygons: DataFrame, lon: str = "longitude",
 
 
 def locate_all(points: DataFrame, polygons: DataFrame, lon: str = "longitude",
-               lat: str = "latitude", out: str = "polygon_ids", limit: int = 10000,
+               lat: str = "latitude", out: str = "polygon_ids", limit: int | None = 10000,
                cells_per_degree: int = 512,
-               broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT, spread: bool = False) -> DataFrame:
-    """Tag every point with all containing polygon ids, ascending, at most ``limit``.
+               broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Tag every point with all containing polygon ids, ascending, at most ``limit`` (None: all).
 
     Points in no polygon, or with a null coordinate, get an empty array.
     Every input row is kept.
     """
     cols = points.columns
     joined = _with_candidates(points, polygons, lon, lat, cells_per_degree, (),
-                              broadcast_limit_bytes, spread)
+                              broadcast_limit_bytes)
     ids = F.array_sort(F.array_distinct(F.transform(_hits(lon, lat), lambda c: c["polygon_id"])))
-    ids = F.slice(F.coalesce(ids, F.array().cast("array<bigint>")), 1, limit)
+    ids = F.coalesce(ids, F.array().cast("array<bigint>"))
+    if limit is not None:
+        ids = F.slice(ids, 1, limit)
     return joined.select(*[F.col(c) for c in cols], ids.alias(out))

@@ -34,10 +34,11 @@ def tune_thresholds(scaled: DataFrame, start: float = 0.001, goal: float = 0.05,
     first step whose reach meets the goal, or the last step when none does:
     ``start_threshold, threshold, steps, blocks, reach, goal_met``.
     """
-    stepped = (scaled.withColumn("step", _ladder_step(F.col("tscore"), start, factor))
-               .where(F.col("step") <= max_steps))
+    # Blocks beyond the ladder stay unselected, but their brand still gets its last step.
+    ladder = _ladder_step(F.col("tscore"), start, factor)
+    stepped = scaled.withColumn("on", ladder <= max_steps).withColumn("step", F.least(ladder, F.lit(max_steps)))
     per_step = (stepped.groupBy("brandid", "fencetype", "step")
-                .agg(F.max("aggreqpct").alias("_r"), F.count(F.lit(1)).alias("_n")))
+                .agg(F.max(F.when(F.col("on"), F.col("aggreqpct")).otherwise(0.0)).alias("_r"), F.count_if("on").alias("_n")))
     w = (Window.partitionBy("brandid", "fencetype").orderBy("step")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     curve = (per_step.withColumn("reach", F.max("_r").over(w))

@@ -25,8 +25,8 @@ def fence_store(fence_id: Column) -> Column:
     return F.when(fence_id >= ONLOT_OFFSET, fence_id - ONLOT_OFFSET).otherwise(fence_id)
 
 
-def poi_visits(trusted: DataFrame, fences: DataFrame, limit: int = 10000,
-               cells_per_degree: int = FENCE_CELLS_PER_DEGREE, spread: bool = False) -> DataFrame:
+def poi_visits(trusted: DataFrame, fences: DataFrame,
+               cells_per_degree: int = FENCE_CELLS_PER_DEGREE) -> DataFrame:
     """One row per trusted ping and store with a fence containing the ping.
 
     ``instore``/``onlot`` are 1 when that store's in-store/on-lot fence
@@ -35,7 +35,7 @@ def poi_visits(trusted: DataFrame, fences: DataFrame, limit: int = 10000,
     a size check), so the ping table is never shuffled here.
     """
     located = locate_all(trusted, fences, lon="longitude", lat="latitude", out="_fences",
-                         limit=limit, cells_per_degree=cells_per_degree, spread=spread)
+                         limit=None, cells_per_degree=cells_per_degree)
     ids = F.col("_fences")
     stores = F.array_distinct(F.transform(ids, fence_store))
     exploded = (located.where(F.size(ids) > 0)

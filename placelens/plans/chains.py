@@ -53,7 +53,7 @@ def source_gaps(ws: Workspace, country: str = COUNTRY, name: str = "source_gaps"
 
 def hourly(ws: Workspace) -> DataFrame:
     return ws.once("hourly", lambda: ws.save(
-        act.block_user_hourly(lean(ws), ws.table("block_shapes"), spread=True), "block_user_hourly", _slice_keys(ws)))
+        act.block_user_hourly(lean(ws), ws.table("block_shapes")), "block_user_hourly", _slice_keys(ws)))
 
 
 def daily(ws: Workspace) -> DataFrame:
@@ -75,14 +75,15 @@ def block_stats(ws: Workspace) -> DataFrame:
 
 
 def supply(ws: Workspace, week: str = SUPPLY_WEEK) -> DataFrame:
-    return ws.once("supply", lambda: ws.save(act.week_supply(weekly(ws), week), "week_supply"))
+    name = "week_supply" if week == SUPPLY_WEEK else f"week_supply_{week}"
+    return ws.once(name, lambda: ws.save(act.week_supply(weekly(ws), week), name))
 
 
 # --- visits ---------------------------------------------------------------
 
 def visits(ws: Workspace, country: str = COUNTRY) -> DataFrame:
     return ws.once("visits", lambda: ws.save(
-        vis.poi_visits(pg.trusted_pings(ws.table("pings"), country), ws.table("fence_shapes"), spread=True),
+        vis.poi_visits(pg.trusted_pings(ws.table("pings"), country), ws.table("fence_shapes")),
         "poi_visits", ["cntry", "dt"]))
 
 
@@ -209,12 +210,12 @@ def facts(ws: Workspace, country: str = COUNTRY) -> DataFrame:
                                  resp.located_requests(ws.table("ad_requests"), country))
 
 
-def zoned(ws: Workspace) -> DataFrame:
-    return resp.attach_timezone(facts(ws), ws.table("zip_zones"))
+def zoned(ws: Workspace, country: str = COUNTRY) -> DataFrame:
+    return resp.attach_timezone(facts(ws, country), ws.table("zip_zones"))
 
 
-def localized(ws: Workspace) -> DataFrame:
-    return resp.local_time(zoned(ws))
+def localized(ws: Workspace, country: str = COUNTRY) -> DataFrame:
+    return resp.local_time(zoned(ws, country))
 
 
 def tagged(ws: Workspace) -> DataFrame:

@@ -96,7 +96,7 @@ def landuse_response(spark: SparkSession, root: str, country: str = chains.COUNT
         d = ws.table(name).where(F.col("country") == country).select("dt").distinct()
         all_days = d if all_days is None else all_days.unionByName(d).distinct()
     ws.save(all_days.join(ready, "dt", "left_anti"), "skipped_days")
-    loc = chains.localized(ws).join(ready, "dt", "left_semi")
+    loc = chains.localized(ws, country).join(ready, "dt", "left_semi")
     tagged = ws.save(resp.landuse_tagging(loc, ws.table("landuse_shapes")), "tagged_impressions",
                      ["country", "dt"])
     partials = ws.save(resp.landuse_partials(tagged), "response_partials", ["country", "dt"])
