@@ -6,6 +6,8 @@ results never depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def weekcode(dt: Column) -> Column:
     return F.concat(F.date_format(F.date_sub(end, 7), "yyMMdd"), F.date_format(end, "yyMMdd"))
 
 
+def week_days(code: str) -> tuple[str, str]:
+    """First and last date of the week that a :func:`weekcode` names."""
+    start, end = (datetime.datetime.strptime(part, "%y%m%d").date() for part in (code[:6], code[6:]))
+    return str(start + datetime.timedelta(days=1)), str(end)
+
+
 def utc_slice_instant(dt: Column, hour: Column) -> Column:
     """The UTC instant ``dt 00:00 + hour hours`` as a zone-free timestamp."""
     return F.timestamp_add("HOUR", hour, dt.cast("timestamp_ntz"))

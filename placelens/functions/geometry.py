@@ -17,37 +17,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _edge_crosses(a: Column, b: Column, x: Column, y: Column) -> Column:
-    """True when the ray from (x, y) towards +lon crosses edge a-b.
-
-    Written without division: ``x < x_intersection`` is compared after
-    multiplying both sides by the edge's latitude span, flipping the sense
-    when the span is negative.
-    """
-    ay, by = a["lat"], b["lat"]
-    straddles = (ay > y) != (by > y)
-    span = by - ay
-    lhs = (x - a["lon"]) * span
-    rhs = (b["lon"] - a["lon"]) * (y - ay)
-    return straddles & F.when(span > 0, lhs < rhs).otherwise(lhs > rhs)
-
-
-def ring_contains(ring: Column, x: Column, y: Column) -> Column:
-    """Even-odd test of (x, y) against one closed ring."""
-    edges = F.greatest(F.size(ring) - 1, F.lit(0))
-    crossings = F.zip_with(F.slice(ring, 1, edges), F.slice(ring, 2, edges),
-                           lambda a, b: _edge_crosses(a, b, x, y))
-    return F.aggregate(crossings, F.lit(False), lambda acc, c: acc != c)
-
-
-def region_contains(rings: Column, x: Column, y: Column) -> Column:
-    """True when (x, y) lies in the first ring and in none of the others."""
-    outer = ring_contains(F.get(rings, 0), x, y)
-    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
-    in_hole = F.exists(holes, lambda r: ring_contains(r, x, y))
-    return F.coalesce(outer & ~in_hole, F.lit(False))
-
-
 def _vertex_values(rings: Column, field: str) -> Column:
     return F.transform(F.flatten(rings), lambda p: p[field])
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelens.operators.devices import join_blocks_by_device
+
 MIN_VISITORS = 20
 
 
@@ -28,8 +30,7 @@ def loyal_visitor_totals(loyal: DataFrame, keys: tuple[str, ...] = ("brandid", "
 
 def loyal_block_counts(loyal: DataFrame, snapshot: DataFrame) -> DataFrame:
     """``v``: a store's loyal visitors seen in each block during the snapshot."""
-    return (loyal.where(F.col("uid").isNotNull())
-            .join(snapshot.select("uid", "geoblkid"), "uid")
+    return (join_blocks_by_device(loyal.where(F.col("uid").isNotNull()), snapshot.select("uid", "geoblkid"))
             .groupBy("brandid", "poiid", "geoblkid")
             .agg(F.count(F.lit(1)).alias("blkviscnt")))
 

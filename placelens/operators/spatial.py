@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from placelens.functions.geometry import bbox_columns, cell_index, edges_contain, in_bbox, ring_edges
 
 # Candidate-table size above which the point join shuffles instead of
-# broadcasting.  Estimated from vertex counts before anything is shipped.
+# broadcasting.  Estimated from edge counts before anything is shipped.
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
-# A polygon part whose bounding box covers more cells than this is rejected:
-# the layer needs a coarser grid.
-DEFAULT_MAX_CELLS_PER_PART = 16384
+# A polygon part whose bounding box covers more cells than this goes to the coarse grid.
+WIDE_PART_CELLS = 16384
+COARSE_CELLS_PER_DEGREE = 1
 
-_CX, _CY, _CAND = "_pl_cx", "_pl_cy", "_pl_candidates"
+_CX, _CY, _CAND, _NEAR = "_pl_cx", "_pl_cy", "_pl_candidates", "_pl_near"
 
 
 def polygon_cells(polygons: DataFrame, cells_per_degree: int = 64) -> DataFrame:
@@ -69,36 +69,32 @@ def _with_cells(parts: DataFrame, cells_per_degree: int) -> DataFrame:
         cell_index(F.col("max_lat"), cells_per_degree).alias("y1"))
 
 
-def layer_profile(polygons: DataFrame, cells_per_degree: int) -> tuple[int, int]:
-    """(cells of the widest part, estimated candidate-table bytes), from one small job.
+def _wide(cells_per_degree: int) -> Column:
+    """True for parts that cover too many cells of the fine grid."""
+    min_lon, max_lon, min_lat, max_lat = (cell_index(b, cells_per_degree) for b in bbox_columns(F.col("rings")))
+    return F.coalesce((max_lon - min_lon + 1) * (max_lat - min_lat + 1) > WIDE_PART_CELLS, F.lit(False))
 
-    The estimate counts every copy of a part as its vertices x 16 bytes plus
-    96 bytes of row overhead.
+
+def candidate_bytes(polygons: DataFrame, cells_per_degree: int) -> int | None:
+    """Estimated size of the candidate table, or None for a layer without parts.
+
+    Every copy of a part counts 48 bytes an edge (a struct of four doubles) and
+    160 bytes for its other fields.
     """
     parts = _with_cells(_parts(polygons, ()), cells_per_degree)
     copies = (F.col("x1") - F.col("x0") + 1) * (F.col("y1") - F.col("y0") + 1)
-    row = parts.agg(F.max(copies), F.sum(copies * (F.size(F.flatten("rings")) * 16 + 96))).first()
-    return int(row[0] or 0), int(row[1] or 0)
+    size = parts.agg(F.sum(copies * (F.size(F.flatten("rings")) * 48 + 160))).first()[0]
+    return None if size is None else int(size)
 
 
-def cell_candidates(polygons: DataFrame, cells_per_degree: int,
-                    payload: Sequence[str] = (),
-                    max_cells_per_part: int = DEFAULT_MAX_CELLS_PER_PART,
-                    widest: int | None = None) -> DataFrame:
+def cell_candidates(polygons: DataFrame, cells_per_degree: int, payload: Sequence[str] = ()) -> DataFrame:
     """One row per grid cell with the polygon parts that may contain its points.
 
     Columns ``_pl_cx, _pl_cy, _pl_candidates`` where candidates is an array of
     ``struct(polygon_id, <payload null flags>, *payload, min_lon, max_lon, min_lat, max_lat,
     outer, holes)`` sorted by polygon id, then payload (nulls last); ``outer`` and
-    ``holes`` hold precomputed ring edges.  Raises when a part would cover more than
-    ``max_cells_per_part`` cells (``widest`` may be passed when known).
+    ``holes`` hold precomputed ring edges.
     """
-    if widest is None:
-        widest = layer_profile(polygons, cells_per_degree)[0]
-    if widest > max_cells_per_part:
-        raise ValueError(
-            f"a polygon part covers {widest} grid cells at {cells_per_degree} cells per degree; "
-            f"use a coarser grid for this layer (limit {max_cells_per_part})")
     holes = F.transform(F.slice("rings", 2, F.greatest(F.size("rings") - 1, F.lit(0))), ring_edges)
     parts = (_with_cells(_parts(polygons, payload), cells_per_degree)
              .withColumn("outer", ring_edges(F.get(F.col("rings"), 0)))
@@ -116,16 +112,35 @@ def cell_candidates(polygons: DataFrame, cells_per_degree: int,
             .agg(F.sort_array(F.collect_list("c")).alias(_CAND)))
 
 
-def _with_candidates(points: DataFrame, polygons: DataFrame, lon: str, lat: str,
-                     cells_per_degree: int, payload: Sequence[str],
-                     broadcast_limit_bytes: int) -> DataFrame:
-    widest, size = layer_profile(polygons, cells_per_degree)
-    cand = cell_candidates(polygons, cells_per_degree, payload, widest=widest)
+def _join_cells(points: DataFrame, polygons: DataFrame, lon: str, lat: str, cells_per_degree: int,
+                payload: Sequence[str], broadcast_limit_bytes: int, size: int) -> DataFrame:
+    cand = cell_candidates(polygons, cells_per_degree, payload)
     if size <= broadcast_limit_bytes:
         cand = F.broadcast(cand)
     keyed = points.select("*", cell_index(F.col(lon), cells_per_degree).alias(_CX),
                           cell_index(F.col(lat), cells_per_degree).alias(_CY))
-    return keyed.join(cand, [_CX, _CY], "left")
+    return keyed.join(cand, [_CX, _CY], "left").drop(_CX, _CY)
+
+
+def _with_candidates(points: DataFrame, polygons: DataFrame, lon: str, lat: str,
+                     cells_per_degree: int, payload: Sequence[str],
+                     broadcast_limit_bytes: int) -> DataFrame:
+    """Every point with the parts near it.
+
+    Parts that would fill very many cells of the fine grid (a rural block, a
+    country) are looked up on a coarse grid, so they never multiply.
+    """
+    wide = _wide(cells_per_degree)
+    small, large = polygons.where(~wide), polygons.where(wide)
+    near = _join_cells(points, small, lon, lat, cells_per_degree, payload, broadcast_limit_bytes,
+                       candidate_bytes(small, cells_per_degree) or 0)
+    size = candidate_bytes(large, COARSE_CELLS_PER_DEGREE)
+    if size is None:
+        return near
+    both = _join_cells(near.withColumnRenamed(_CAND, _NEAR), large, lon, lat, COARSE_CELLS_PER_DEGREE, payload,
+                       broadcast_limit_bytes, size)
+    merged = F.coalesce(F.sort_array(F.concat(_NEAR, _CAND)), F.col(_NEAR), F.col(_CAND))
+    return both.withColumn(_CAND, merged).drop(_NEAR)
 
 
 def _hits(lon: str, lat: str) -> Column:

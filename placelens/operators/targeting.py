@@ -3,8 +3,7 @@
 Device-level edges (brand or store visitors, and the block snapshot) meet
 in one join on ``uid``.  Both sides are unique per edge, so counting joined
 rows counts distinct devices without a distinct aggregation.  A device seen
-in many blocks and stores fans out to blocks x stores rows inside the join
-task; adaptive execution splits such a skewed join partition.
+in many blocks and stores is split over several tasks.
 """
 
 from __future__ import annotations
@@ -12,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelens.operators.devices import join_blocks_by_device
+
 
 def brand_block_stats(brand_visitors: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per (brand, block, fence type): distinct brand visitors seen there and their requests."""
-    return (brand_visitors.where(F.col("uid").isNotNull())
-            .join(snapshot.select("uid", "geoblkid", "reqcnt"), "uid")
+    return (join_blocks_by_device(brand_visitors.where(F.col("uid").isNotNull()), snapshot.select("uid", "geoblkid", "reqcnt"))
             .groupBy("brandid", "geoblkid", "fencetype")
             .agg(F.count(F.lit(1)).alias("uidcnt"), F.sum("reqcnt").alias("reqcnt")))
 
 
 def poi_block_stats(poi_visitors: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per (brand, store, block, fence type): distinct store visitors seen there and their requests."""
-    return (poi_visitors.where(F.col("uid").isNotNull())
-            .join(snapshot.select("uid", "geoblkid", "reqcnt"), "uid")
+    return (join_blocks_by_device(poi_visitors.where(F.col("uid").isNotNull()), snapshot.select("uid", "geoblkid", "reqcnt"))
             .groupBy("brandid", "poiid", "geoblkid", "fencetype")
             .agg(F.count(F.lit(1)).alias("uidcnt"), F.sum("reqcnt").alias("reqcnt")))
 

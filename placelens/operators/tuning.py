@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelens.operators.devices import join_blocks_by_device
 from placelens.operators.visits import visits_by_fence
 
 
@@ -75,7 +76,7 @@ def hit_rate_curve(reach: DataFrame, visits: DataFrame, pois: DataFrame, daily:
     later = (by_brand.where(F.col("dt") >= cut_d).select("brandid", "fencetype", "uid").distinct()
              .join(before, ["brandid", "fencetype", "uid"], "left_anti"))
     seen = daily.where((F.col("dt") < cut_d) & F.col("uid").isNotNull()).select("uid", "geoblkid").distinct()
-    first_hit = (later.join(seen, "uid")
+    first_hit = (join_blocks_by_device(later, seen)
                  .join(ranked.select("brandid", "fencetype", "geoblkid", "rank"),
                        ["brandid", "fencetype", "geoblkid"])
                  .groupBy("brandid", "fencetype", "uid").agg(F.min("rank").alias("rank"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placelens.functions.calendar import week_days
 from placelens.operators import activity as act
 from placelens.operators import pings as pg
 from placelens.operators import reports
@@ -92,7 +93,7 @@ def backfill_gap_report(spark: SparkSession, root: str, country: str = chains.CO
 def sample_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """A bounded, ordered extract of the lean request table for inspection."""
     ws = Workspace.open(spark, root, "sample_rows")
-    return reports.sample_rows(chains.lean(ws), n, ["dt", "hour", "r_timestamp", "lat", "lon", "uid"],
+    return reports.sample_rows(pg.lean_requests(ws.table("pings"), chains.COUNTRY), n, ["dt", "hour", "r_timestamp", "lat", "lon", "uid"],
                                ["r_timestamp", "lat", "lon", "uid", "dt", "hour"])
 
 
@@ -147,12 +148,12 @@ def block_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def week_supply(spark: SparkSession, root: str, week: str = chains.SUPPLY_WEEK) -> DataFrame:
     """Devices and requests per block in one week."""
-    return chains.supply(Workspace.open(spark, root, "week_supply"), week)
+    return chains.supply(Workspace.open(spark, root, "week_supply").within(*week_days(week)), week)
 
 
 def block_user_lists(spark: SparkSession, root: str, day: str = "2016-05-10") -> DataFrame:
     """Each block's devices on one day as one pipe-joined list."""
-    return act.block_user_lists(chains.daily(Workspace.open(spark, root, "block_user_lists")), day)
+    return act.block_user_lists(chains.daily(Workspace.open(spark, root, "block_user_lists").within(day, day)), day)
 
 
 def block_activity_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -163,6 +164,7 @@ def block_activity_backfill(spark: SparkSession, root: str) -> DataFrame:
     """
     ws = Workspace.open(spark, root, "block_activity_backfill", hour_slices=True)
     chains.source_gaps(ws)
+    chains.lean(ws)
     return chains.block_stats(ws)
 
 
@@ -179,6 +181,6 @@ def align_audiences(spark: SparkSession, root: str, day: str = "2016-05-10") ->
     One row per block present on either side: accumulated, day, returning
     and new device counts.
     """
-    ws = Workspace.open(spark, root, "align_audiences")
+    ws = Workspace.open(spark, root, "align_audiences").within("0001-01-01", day)
     d = chains.daily(ws)
     return act.align_audiences(act.accumulated_audience(d, day), d, day)

@@ -36,15 +36,18 @@ def _slice_keys(ws: Workspace, *keys: str) -> list[str]:
 
 
 def lean(ws: Workspace, country: str = COUNTRY) -> DataFrame:
-    return ws.once("lean", lambda: ws.save(pg.lean_requests(ws.table("pings"), country),
-                                           "lean_requests", _slice_keys(ws, "cntry")))
+    """The lean request table, written slice by slice as it is read."""
+    name = f"lean_requests_{country}"
+    return ws.once(name, lambda: ws.save(pg.lean_requests(ws.table("pings"), country), name,
+                                         _slice_keys(ws, "cntry"), as_read=True))
 
 
 def source_gaps(ws: Workspace, country: str = COUNTRY, name: str = "source_gaps") -> DataFrame:
     """Hourly slices with no source rows between the first and last date present."""
     def build():
-        pings = ws.table("pings")
-        rng = slices.date_range_of(pings.where(F.col("cntry") == country))
+        pings = ws.save(ws.table("pings").where(F.col("cntry") == country).select("cntry", "dt", "hour").distinct(),
+                        f"{name}_present")
+        rng = slices.date_range_of(pings)
         if rng is None:
             return ws.save(slices.slice_grid(ws.spark, "1970-01-01", "1970-01-01", [], country), name)
         return ws.save(slices.missing_slices(pings, rng[0], rng[1], country), name)
@@ -53,7 +56,7 @@ def source_gaps(ws: Workspace, country: str = COUNTRY, name: str = "source_gaps"
 
 def hourly(ws: Workspace) -> DataFrame:
     return ws.once("hourly", lambda: ws.save(
-        act.block_user_hourly(lean(ws), ws.table("block_shapes")), "block_user_hourly", _slice_keys(ws)))
+        act.block_user_hourly(pg.lean_requests(ws.table("pings"), COUNTRY), ws.table("block_shapes")), "block_user_hourly", _slice_keys(ws)))
 
 
 def daily(ws: Workspace) -> DataFrame:
@@ -66,8 +69,8 @@ def weekly(ws: Workspace) -> DataFrame:
 
 
 def snapshot(ws: Workspace, first: str = SNAPSHOT_FIRST_WEEK, last: str = SNAPSHOT_LAST_WEEK) -> DataFrame:
-    return ws.once("snapshot", lambda: ws.save(act.block_user_snapshot(weekly(ws), first, last),
-                                               "block_snapshot"))
+    name = f"block_snapshot_{first}_{last}"
+    return ws.once(name, lambda: ws.save(act.block_user_snapshot(weekly(ws), first, last), name))
 
 
 def block_stats(ws: Workspace) -> DataFrame:
@@ -82,9 +85,10 @@ def supply(ws: Workspace, week: str = SUPPLY_WEEK) -> DataFrame:
 # --- visits ---------------------------------------------------------------
 
 def visits(ws: Workspace, country: str = COUNTRY) -> DataFrame:
-    return ws.once("visits", lambda: ws.save(
+    name = f"poi_visits_{country}"
+    return ws.once(name, lambda: ws.save(
         vis.poi_visits(pg.trusted_pings(ws.table("pings"), country), ws.table("fence_shapes")),
-        "poi_visits", ["cntry", "dt"]))
+        name, ["cntry", "dt"]))
 
 
 def poi_visitors(ws: Workspace) -> DataFrame:

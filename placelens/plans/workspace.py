@@ -22,6 +22,7 @@ class Workspace:
     out: str
     hour_slices: bool = False
     before: str | None = None
+    days: tuple[str, str] | None = None
     _cache: dict = field(default_factory=dict)
 
     @classmethod
@@ -35,8 +36,14 @@ class Workspace:
         df = read_table(self.spark, self.root, name)
         if self.before is not None and name == "pings":
             df = df.where(F.col("dt") < F.lit(self.before).cast("date"))
+        if self.days is not None and name == "pings":
+            df = slices.scan_slice(df, start=self.days[0], end=self.days[1])
         return df
 
+    def within(self, start: str, end: str) -> "Workspace":
+        """A workspace over the same inputs that sees only pings of these dates (inclusive)."""
+        return Workspace(self.spark, self.root, f"{self.out}/{start}-{end}", self.hour_slices, self.before, (start, end))
+
     def until(self, before: str) -> "Workspace":
         """A workspace over the same inputs that sees only pings dated before ``before``.
 
@@ -47,9 +54,9 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def save(self, df: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    def save(self, df: DataFrame, name: str, keys: Sequence[str] = (), as_read: bool = False) -> DataFrame:
         """Write ``df`` as table ``name`` (partitioned by ``keys``) and scan it back."""
-        return slices.materialize(df, self.path(name), keys)
+        return slices.materialize(df, self.path(name), keys, as_read=as_read)
 
     def once(self, key: str, build):
         """Build a named stage once per workspace and reuse it afterwards."""

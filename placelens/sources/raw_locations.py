@@ -28,6 +28,19 @@ def read_raw_locations(spark: SparkSession, root: str, fmt: str = "avro") -> Dat
     return spark.read.format(fmt).schema(RAW_SCHEMA).option("basePath", root).load(root)
 
 
+def read_bare_locations(spark: SparkSession, root: str, fmt: str = "avro") -> DataFrame:
+    """Read a tree of bare folders, such as ``us/display/2016/05/09/00/``.
+
+    The same columns as :func:`read_raw_locations`; the folder names above each
+    file give the directory values, as strings.  Files elsewhere have nulls there.
+    """
+    folders = r"/([^/]+)/([^/]+)/(\d{4})/(\d{2})/(\d{2})/(\d{2})/[^/]+$"
+    records = spark.read.format(fmt).schema(RAW_RECORD_SCHEMA).option("recursiveFileLookup", "true").load(root)
+    found = [F.nullif(F.regexp_extract("_metadata.file_path", folders, i), F.lit("")).alias(k)
+             for i, k in enumerate(DIRECTORY_KEYS, 1)]
+    return records.select("*", *found)
+
+
 def type_raw_locations(raw: DataFrame) -> DataFrame:
     """Typed rows: directory strings become ``dt`` and ``hour``; block ids are flattened.
 

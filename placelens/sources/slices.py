@@ -35,8 +35,8 @@ def scan_slice(table: DataFrame, country: str | None = None,
     return table.where(cond)
 
 
-def _writer(df: DataFrame, keys: Sequence[str], files_per_slice: int | None):
-    if keys:
+def _writer(df: DataFrame, keys: Sequence[str], files_per_slice: int | None, as_read: bool = False):
+    if keys and not as_read:
         if files_per_slice:
             df = df.repartition(files_per_slice, *[F.col(k) for k in keys])
         else:
@@ -57,9 +57,13 @@ def append_partitions(df: DataFrame, path: str, keys: Sequence[str] = (),
 
 
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str],
-                         files_per_slice: int | None = None) -> None:
-    """Replace the partitions present in ``df`` and keep all others."""
-    (_writer(df, keys, files_per_slice)
+                         files_per_slice: int | None = None, as_read: bool = False) -> None:
+    """Replace the partitions present in ``df`` and keep all others.
+
+    ``as_read`` writes each task's rows where they are, without a shuffle: right
+    for rows that were read slice by slice.
+    """
+    (_writer(df, keys, files_per_slice, as_read)
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys)
@@ -67,7 +71,7 @@ def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str],
 
 
 def materialize(df: DataFrame, path: str, keys: Sequence[str] = (),
-                if_exists: str = "overwrite") -> DataFrame:
+                if_exists: str = "overwrite", as_read: bool = False) -> DataFrame:
     """Write ``df`` as a table and return a scan of the written table.
 
     ``if_exists`` is ``overwrite`` (replace the written partitions, or the
@@ -82,7 +86,7 @@ def materialize(df: DataFrame, path: str, keys: Sequence[str] = (),
             w = w.partitionBy(*keys)
         w.save(path)
     elif keys:
-        overwrite_partitions(df, path, keys)
+        overwrite_partitions(df, path, keys, as_read=as_read)
     else:
         df.write.format("parquet").mode("overwrite").save(path)
     # The declared schema keeps partition keys typed as written (a week code
@@ -90,18 +94,6 @@ def materialize(df: DataFrame, path: str, keys: Sequence[str] = (),
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Scan a table written by :func:`materialize` or the partition writers.
-
-    Partition columns come back typed by the declared ``schema`` when given,
-    so that date and hour keys keep their types.
-    """
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def slice_grid(spark: SparkSession, start: str, end: str, hours: Sequence[int] = range(24),
                country: str | None = None) -> DataFrame:
     """All (dt, hour) slices of an inclusive date range, as a small DataFrame."""

@@ -99,8 +99,11 @@ def test_shuffled_join_equals_broadcast_join(spark, sf0001):
     assert any(r[3] for r in small)
 
 
-def test_too_fine_grid_is_rejected(spark):
-    import pytest
-    polys = spark.createDataFrame([(1, [square(0, 0, 10, 10)])], RINGS)
-    with pytest.raises(ValueError):
-        spatial.cell_candidates(polys, 1024)
+def test_wide_areas_beside_small_ones(spark):
+    """An area of many thousand cells is found like any other, and the lowest id still comes first."""
+    polys = spark.createDataFrame([(1, [square(5, 5, 5.01, 5.01)]), (2, [square(0, 0, 10, 10)]), (3, [square(7, 7, 7.01, 7.01)])], RINGS)
+    points = spark.createDataFrame([(5.005, 5.005), (7.005, 7.005), (1.5, 9.5), (20.0, 20.0), (None, 1.0)], "longitude double, latitude double")
+    found = spatial.locate_all(points, polys, cells_per_degree=512).collect()
+    assert {r["longitude"]: r["polygon_ids"] for r in found} == {5.005: [1, 2], 7.005: [2, 3], 1.5: [2], 20.0: [], None: []}
+    first = spatial.locate_first(points, polys, cells_per_degree=512).collect()
+    assert {r["longitude"]: r["polygon_id"] for r in first} == {5.005: 1, 7.005: 2, 1.5: 2, 20.0: -1, None: -1}

@@ -52,3 +52,9 @@ def test_filters_and_columns_reach_the_scan(ws):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters: [IsNotNull(cntry), IsNotNull(loc_score), EqualTo(cntry,us), EqualTo(loc_score,tll)]" in scan
     assert "request_id" not in scan.split("ReadSchema:")[1]
+
+
+def test_one_day_jobs_read_one_day(ws):
+    pings = ws.within("2016-05-10", "2016-05-10").table("pings")
+    scan = [line for line in _plan(pings).splitlines() if "FileScan parquet" in line][0]
+    assert "GreaterThanOrEqual(dt,2016-05-10)" in scan and "LessThanOrEqual(dt,2016-05-10)" in scan
