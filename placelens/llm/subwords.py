@@ -53,7 +53,7 @@ def decode(ids: Column, model: bytes) -> Column:
     @F.arrow_udf(StringType())
     def texts(lists: pa.Array) -> pa.Array:
         decoder = _processor(model)
-        return pa.array([decoder.decode(x.as_py() or []) for x in lists], pa.string())
+        return pa.array([decoder.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in lists], pa.string())
     return texts(ids)
 
 
