@@ -4,8 +4,8 @@ A page is a stream of tags and texts.  The pages of one host come from a few
 templates, so a wrapper is inferred for each host: an expression without unions
 that all its streams match.  Two streams are aligned; texts that differ become
 slots, groups that follow each other become one repeated group, and what only one
-side has becomes optional.  Texts that are still literal in the wrapper after many
-pages belong to the template.  The article is then what stands in the page's
+side has becomes optional.  Texts that are still literal in the wrapper and stand on
+many pages with different articles belong to the template.  The article is then what stands in the page's
 article element, or else in none of the elements for menus, adverts and the like,
 without the template's texts.
 
@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from placelens.llm.shared import pieces, save
 from placelens.sources.tables import read_table
 
-MIN_PAGES = 10  # before literal texts count as the template's
+MIN_PAGES = 10  # with different articles that have a literal text, before it counts as the template's
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -92,6 +92,8 @@ def read_blocks(page: str) -> Iterator[tuple[str, int, str]]:
 
 # An item of a wrapper: "", "?" (optional), "+" (repeated) or "?+"; its element; a hash of its text, or 0 for a slot.
 Item = tuple[str, str, int]
+# For each literal text of a wrapper (element, hash): hashes of the articles it stood beside, the smallest MIN_PAGES of them.
+Seen = dict[tuple[str, int], list[int]]
 
 
 def _joined(a: Item, b: Item, extra: str = "") -> Item:
@@ -126,8 +128,23 @@ def align(a: list[Item], b: list[Item]) -> list[Item]:
     return fold(out)
 
 
-def _stream(page: str) -> list[Item]:
-    return fold([("", element, crc32(text.encode()) or 1) for element, _, text in read_blocks(page) if text])
+def _merged(a: Seen, b: Seen, wrapper: list[Item]) -> Seen:
+    """What is known of the texts that are still literal in ``wrapper``."""
+    literal = {(element, text) for _, element, text in wrapper if text}
+    return {x: sorted({*a.get(x, ()), *b.get(x, ())})[:MIN_PAGES] for x in literal}
+
+
+def _article(blocks: list[tuple[int, str]]) -> str:
+    """The texts in the best place that a page has, joined by one space."""
+    best = max((place for place, _ in blocks if place), default=None)
+    return " ".join(text for place, text in blocks if place == best)
+
+
+def _stream(page: str) -> tuple[list[Item], Seen]:
+    blocks = [x for x in read_blocks(page) if x[2]]
+    items = fold([("", element, crc32(text.encode()) or 1) for element, _, text in blocks])
+    article = crc32(_article([(place, text) for _, place, text in blocks]).encode())
+    return items, {(element, text): [article] for _, element, text in items if text}
 
 
 def _texts(column: pa.Array) -> Iterator[str]:
@@ -136,35 +153,45 @@ def _texts(column: pa.Array) -> Iterator[str]:
             yield piece.text(i).decode("utf-8", "replace")
 
 
-_WRAPPER = StructType([StructField("host", StringType()), StructField("pages", LongType()), StructField("wrapper", StringType())])
+_WRAPPER = StructType([StructField("host", StringType()), StructField("pages", LongType()), StructField("wrapper", StringType()), StructField("seen", StringType())])
+
 
+def _wrapper_rows(found: dict[str, tuple[int, list[Item], Seen]]) -> pa.Table:
+    return pa.table({"host": pa.array(found, pa.string()), "pages": pa.array([n for n, _, _ in found.values()], pa.int64()),
+                     "wrapper": pa.array([json.dumps(w) for _, w, _ in found.values()], pa.string()),
+                     "seen": pa.array([json.dumps([(*x, articles) for x, articles in sorted(s.items())]) for _, _, s in found.values()], pa.string())})
 
-def _wrapper_rows(found: dict[str, tuple[int, list[Item]]]) -> pa.Table:
-    return pa.table({"host": pa.array(found, pa.string()), "pages": pa.array([n for n, _ in found.values()], pa.int64()),
-                     "wrapper": pa.array([json.dumps(w) for _, w in found.values()], pa.string())})
+
+def _read_seen(text: str) -> Seen:
+    return {(element, digest): articles for element, digest, articles in json.loads(text)}
 
 
 def _from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One wrapper for each host in each batch of pages."""
     for batch in batches:
-        found: dict[str, tuple[int, list[Item]]] = {}
+        found: dict[str, tuple[int, list[Item], Seen]] = {}
         for host, page in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
-            n, wrapper = found.get(host, (0, None))
-            found[host] = n + 1, _stream(page) if wrapper is None else align(wrapper, _stream(page))
+            items, own = _stream(page)
+            n, wrapper, seen = found.get(host, (0, items, own))
+            if n:
+                wrapper = align(wrapper, items)
+                seen = _merged(seen, own, wrapper)
+            found[host] = n + 1, wrapper, seen
         yield from _wrapper_rows(found).to_batches()
 
 
 def _from_wrappers(table: pa.Table) -> pa.Table:
     """One wrapper for a host from those of its batches."""
     rows = sorted(table.to_pylist(), key=lambda r: (-r["pages"], r["wrapper"]))
-    wrapper = [tuple(x) for x in json.loads(rows[0]["wrapper"])]
+    wrapper, seen = [tuple(x) for x in json.loads(rows[0]["wrapper"])], _read_seen(rows[0]["seen"])
     for row in rows[1:]:
         wrapper = align(wrapper, [tuple(x) for x in json.loads(row["wrapper"])])
-    return _wrapper_rows({rows[0]["host"]: (sum(r["pages"] for r in rows), wrapper)})
+        seen = _merged(seen, _read_seen(row["seen"]), wrapper)
+    return _wrapper_rows({rows[0]["host"]: (sum(r["pages"] for r in rows), wrapper, seen)})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, number of ``pages`` and ``wrapper`` (as JSON) for the hosts of ``pages`` (host, html)."""
+    """For the hosts of ``pages`` (host, html): ``host``, number of ``pages``, and as JSON ``wrapper`` and what is ``seen`` of its texts."""
     parts = pages.where("host is not null").select("host", "html").mapInArrow(_from_pages, _WRAPPER)
     return parts.groupBy("host").applyInArrow(_from_wrappers, _WRAPPER)
 
@@ -172,19 +199,22 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def main_text(page: str, template: frozenset[tuple[str, int]] = frozenset()) -> str:
     """The article of a page: its blocks joined by one space, without those of the template (element, hash)."""
     blocks = [(place, text) for element, place, text in read_blocks(page) if text and place and (element, crc32(text.encode()) or 1) not in template]
-    best = max((place for place, _ in blocks), default=0)
-    return " ".join(text for place, text in blocks if place == best)
+    return _article(blocks)
+
+
+@F.arrow_udf(StringType())
+def _template(seen: pa.Array) -> pa.Array:
+    """The texts (element, hash) of each wrapper that belong to the template, as JSON."""
+    return pa.array([json.dumps([x for x, articles in _read_seen(s).items() if len(articles) >= MIN_PAGES]) for s in seen.to_pylist()], pa.string())
 
 
 @F.arrow_udf(StringType())
-def _extracted(page: pa.Array, wrapper: pa.Array) -> pa.Array:
+def _extracted(page: pa.Array, template: pa.Array) -> pa.Array:
     templates: dict[str | None, frozenset] = {None: frozenset()}
     found = []
-    for text, known in zip(_texts(page), wrapper.to_pylist()):
+    for text, known in zip(_texts(page), template.to_pylist()):
         if known not in templates:
-            items = json.loads(known)
-            varied = any(not x[2] for x in items)  # else all pages are copies of one
-            templates[known] = frozenset((x[1], x[2]) for x in items if x[2] and varied)
+            templates[known] = frozenset(map(tuple, json.loads(known)))
         found.append(main_text(text, templates[known]))
     return pa.array(found, pa.string())
 
@@ -194,13 +224,15 @@ def extract_text(pages: DataFrame, page: str = "html", url: str = "url", name: s
 
     Null and empty pages have an empty text.  Pages without a host in their
     ``url`` are read without a wrapper, as are those of hosts with under ten
-    pages.  Rows, repeated ones included, and other columns stay as they are.
+    pages.  A text that fewer than ten different articles of a host stand beside
+    is never taken for the template's.  Rows, repeated ones included, and other
+    columns stay as they are.
     """
     host = F.lower(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]+)", 1))
     host = F.when(host != "", host)
-    wrappers = save(infer_wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))).where(F.col("pages") >= MIN_PAGES), "page-wrappers")
-    known = wrappers.select(F.col("host").alias("_corpus_host"), F.col("wrapper").alias("_corpus_wrapper"))
-    return pages.join(known, host == F.col("_corpus_host"), "left").withColumn(name, _extracted(F.col(page), F.col("_corpus_wrapper"))).drop("_corpus_host", "_corpus_wrapper")
+    wrappers = infer_wrappers(pages.select(host.alias("host"), F.col(page).alias("html"))).where(F.col("pages") >= MIN_PAGES)
+    known = save(wrappers.select(F.col("host").alias("_corpus_host"), _template(F.col("seen")).alias("_corpus_template")), "page-templates")
+    return pages.join(known, host == F.col("_corpus_host"), "left").withColumn(name, _extracted(F.col(page), F.col("_corpus_template"))).drop("_corpus_host", "_corpus_template")
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:

@@ -138,6 +138,14 @@ def test_page_text(spark):
     assert page_text.align(a, page_text.fold(b)) == [("+", "p", 0), ("", "div", 2), ("?", "ul", 4)]
 
 
+def test_page_text_keeps_rare_blocks(spark):
+    """Invented pages: one has a block of its own, copies of another share one, and all have the same notice."""
+    rows = [(i, f"http://a/{i}", f"<div><p>{prose(i, 9)}</p><h4>Read our terms</h4>{'<b>Only here</b>' if i == 5 else ''}</div>") for i in range(24)]
+    rows += [(i, f"http://a/{i}", f"<div><p>{prose(99, 9)}</p><h4>Read our terms</h4><ul><li>Copied</ul></div>") for i in range(24, 40)]
+    found = {r["id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "id int, url string, html string")).collect()}
+    assert found == {i: prose(i, 9) + (" Only here" if i == 5 else "") if i < 24 else prose(99, 9) + " Copied" for i in range(40)}
+
+
 def test_subword_ids_of_chunks_are_those_of_the_whole(docs, texts):
     model = subwords.read_model()
     whole = subwords._processor(model)
