@@ -1,6 +1,6 @@
 """Removing lines that already stood in an earlier document.
 
-Every line of enough words is normalised (case and white space don't count) and
+Every line that has a word is normalised (case and white space don't count) and
 digested.  The digests are grouped over all documents; the occurrence of the
 smallest key and position stays, all others go.  The removed spans are returned
 with their offsets in the original text, so the cut can be traced and undone.
@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, Struc
 from placelens.llm.shared import pieces
 from placelens.sources.tables import read_table
 
-MIN_WORDS = 5
+MIN_WORDS = 1
 
 
 def units(min_words: int):

@@ -96,6 +96,12 @@ def test_repeated_lines_can_be_put_back(docs, texts):
         assert r["text"] == (text if text is None or not r["removed"] else (left + text[at:]).removesuffix("\n" if at > len(text) else ""))
 
 
+def test_short_repeated_lines_go(spark):
+    rows = [(1, "Yes.\n\n日本語の文章です。\nfirst"), (2, "yes. \n\nsecond\n日本語の文章です。"), (3, "second\nfirst\nthird")]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "\nsecond", 3: "third"}
+
+
 def test_fingerprints(docs, texts):
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_neighbours(docs).collect()}
     order = sorted(texts)
