@@ -122,6 +122,17 @@ def test_shards_are_even_and_keep_copies_together(docs, texts):
     assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, k) for s in sorted(sizes) for k in range(sizes[s])]
 
 
+def test_shards_cut_few_links(spark):
+    """A third of all rows are copies of one text, a third are in small groups, and the others are alone."""
+    link = F.when(F.col("id") < 2000, -1).when(F.col("id") < 4000, F.col("id") % 400).otherwise(F.col("id"))
+    rows = sharding.assign_shards(spark.range(6000).withColumn("link", link), "link").collect()
+    sizes, spread = Counter(r["shard"] for r in rows), {}
+    for r in rows:
+        spread.setdefault(r["link"], set()).add(r["shard"])
+    assert len(sizes) == 16 and sizes.total() == 6000 and max(sizes.values()) - min(sizes.values()) <= 1
+    assert len(spread.pop(-1)) == 6 and {len(x) for x in spread.values()} == {1}
+
+
 def test_mix_meets_targets(docs, spark):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"),
                                     F.when(F.col("id") % 3 > 0, F.when(F.col("id") % 3 == 1, "a").otherwise("b")).alias("source"))
