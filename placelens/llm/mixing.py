@@ -57,18 +57,21 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, volum
 
 
 def sampled_copies(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
-                   seed: int = 7, splits: int = SPLITS, **shares) -> DataFrame:
+                   seed: int = 7, splits: int = SPLITS, carried: str | None = None, **shares) -> DataFrame:
     """The mix: ``key``, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies`` of each document.
 
     Every document keeps its row, with 0 copies if it isn't taken.  A null text
     has no words; a null source is a source of its own.  Repeated rows are
-    documents of their own, and ties are broken by a hash of the key, so reruns
-    agree.  ``shares`` are passed to ``source_targets``.
+    documents of their own, as are rows with a null key or the key of another,
+    and ties are broken by hashes of key and text, so reruns agree.  If ``carried``
+    is given, a column of that name holds all columns of the document as they
+    were.  ``shares`` are passed to ``source_targets``.
     """
-    sized = docs.select(F.col(key), F.col(source).alias("source"),
+    whole = [carried] if carried else []
+    sized = docs.select(*[F.struct("*").alias(x) for x in whole], F.xxhash64(F.col(text)).alias("_corpus_text"), F.col(key), F.col(source).alias("source"),
                         F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
     sized = sized.withColumn("step", F.floor(F.log2(F.col("size") + 1) * _STEPS_PER_DOUBLING)).withColumn(
-        "split", F.pmod(F.xxhash64(F.col(key)), F.lit(splits)))
+        "split", F.pmod(F.xxhash64(F.col(key), F.when(F.col(key).isNull(), F.col("_corpus_text"))), F.lit(splits)))
     bucket = ["source", "step", "split"]
     counted = sized.groupBy(*bucket).agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
     ordered = Window.partitionBy("source").orderBy("step", "split")
@@ -79,20 +82,20 @@ def sampled_copies(docs: DataFrame, text: str = "text", source: str = "source",
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     return (sized.withColumn("place", F.row_number().over(
-                Window.partitionBy(*bucket).orderBy("size", F.xxhash64(F.col(key)), F.col(key))))
+                Window.partitionBy(*bucket).orderBy("size", F.xxhash64(F.col(key)), F.col(key), "_corpus_text")))
             .join(buckets, F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("of_step")) & (F.col("split") == F.col("of_split")))
             .withColumn("end", F.col("before") + F.col("place"))
             .withColumn("copies", F.floor(F.col("end") * rate + offset) - F.floor((F.col("end") - 1) * rate + offset))
-            .select(key, "source", "size", "source_size", "target", "copies"))
+            .select(key, "source", "size", "source_size", "target", "copies", *whole))
 
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", **how) -> DataFrame:
-    """The documents of the mix with their columns as they were, one row for each copy taken."""
-    taken = sampled_copies(docs, text, source, key, **how).where("copies > 0").select(
-        F.col(key).alias("_corpus_taken_key"), F.col("copies").alias("_corpus_copies"))
-    return (docs.join(taken, F.col(key) == F.col("_corpus_taken_key"))
-            .withColumn("_corpus_copies", F.explode(F.sequence(F.lit(1), F.col("_corpus_copies").cast("int"))))
-            .drop("_corpus_taken_key", "_corpus_copies"))
+    """The documents of the mix with their columns as they were, one row for each copy taken.
+
+    Documents with a null key or the key of another are taken like all others.
+    """
+    taken = sampled_copies(docs, text, source, key, carried="_corpus_document", **how).where("copies > 0")
+    return taken.select("_corpus_document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_corpus_document.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -146,6 +146,13 @@ def test_mix_meets_targets(docs, spark):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_takes_documents_without_a_key_of_their_own(spark):
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, prose(i, 20), "a") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(map(tuple, mixing.mix(docs, volume=2.0).collect()))
+    assert taken == dict.fromkeys(rows, 2)
+
+
 def test_page_text(spark):
     page = """<html><head><title>No</title><script>"</p>"</script></head><body><nav>Home</nav><div class="cookie-notice">We</div>
         <article><h1>A &amp; b</h1><p>One <b>bo</b>ld.<p>Two<br>lines<div class=ad>Buy</div></article><footer>End</footer>"""
