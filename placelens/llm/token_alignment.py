@@ -60,8 +60,8 @@ def shared_cuts(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     ``second`` for the ends around the middle, twice as many each time that none is
     common.  An interval without one is a leaf.  All open intervals take a step at once.
     """
-    if not len(first):
-        return np.zeros(0, np.int64)
+    if len(first) < 2:
+        return np.arange(len(first))
     low, high = np.array([-1]), np.array([len(first) - 1])
     cuts = [high]
     while len(low):
