@@ -33,6 +33,12 @@ def week_days(code: str) -> tuple[str, str]:
     return str(start + datetime.timedelta(days=1)), str(end)
 
 
+def weeks_earlier(code: str, weeks: int) -> str:
+    """The week code ``weeks`` before ``code``."""
+    days = (datetime.datetime.strptime(part, "%y%m%d") - datetime.timedelta(weeks=weeks) for part in (code[:6], code[6:]))
+    return "".join(day.strftime("%y%m%d") for day in days)
+
+
 def utc_slice_instant(dt: Column, hour: Column) -> Column:
     """The UTC instant ``dt 00:00 + hour hours`` as a zone-free timestamp."""
     return F.timestamp_add("HOUR", hour, dt.cast("timestamp_ntz"))

@@ -49,3 +49,18 @@ def trusted_pings(pings: DataFrame, country: str = "us") -> DataFrame:
 def confidence_bands(pings: DataFrame, score_col: str = "sl_adjusted_confidence") -> DataFrame:
     """Each ping's request id, integer confidence and its band label."""
     return pings.select("request_id", score_col, confidence_band(F.col(score_col)).alias("band"))
+
+
+def merge_deliveries(pings: DataFrame) -> DataFrame:
+    """One row per request: repeated and retried deliveries merged, with all ping columns.
+
+    A delivery is usable if it has both coordinates and they aren't both 0.  The
+    request keeps its earliest usable delivery by slice, or its earliest one if none is
+    usable; ``deliveries`` counts them all and ``status`` is ``clean`` or ``quarantined``.  Equal
+    slices are told apart by a hash of the row, so reruns agree.
+    """
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    rank = F.struct(~located, F.col("dt"), F.col("hour"), F.xxhash64(*[F.col(f"`{c}`") for c in pings.columns]))
+    merged = pings.groupBy(F.col("request_id").alias("_request")).agg(
+        F.min_by(F.struct("*"), rank).alias("_ping"), F.count("*").alias("deliveries"), F.max(located).alias("_located"))
+    return merged.select("_ping.*", "deliveries", F.when(F.col("_located"), "clean").otherwise("quarantined").alias("status"))

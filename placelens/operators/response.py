@@ -8,7 +8,7 @@ aggregated per category and local hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.calendar import to_local, utc_slice_instant
@@ -19,8 +19,8 @@ from placelens.operators.spatial import locate_first
 LANDUSE_CELLS_PER_DEGREE = 64
 
 
-def _on_day(df: DataFrame, country: str, dt: str | None) -> DataFrame:
-    cond = F.col("country") == country
+def _on_day(df: DataFrame, country: str | None, dt: str | None) -> DataFrame:
+    cond = F.lit(True) if country is None else F.col("country") == country
     if dt is not None:
         cond = cond & (F.col("dt") == F.lit(dt).cast("date"))
     return df.where(cond)
@@ -33,8 +33,11 @@ def impressions(tracking: DataFrame, country: str = "us", dt: str | None = None)
             .select(F.col("header.request_id").alias("request_id"), "prod_type", "country", "dt", "hour"))
 
 
-def ad_metrics(details: DataFrame, country: str = "us", dt: str | None = None) -> DataFrame:
-    """Per-request ``ctr`` and ``sar`` read from the model-output JSON; bad values become null."""
+def ad_metrics(details: DataFrame, country: str | None = "us", dt: str | None = None) -> DataFrame:
+    """Per-request ``ctr`` and ``sar`` read from the model-output JSON; bad values become null.
+
+    ``country`` None reads those of all countries.
+    """
     info = F.col("science_info.info")
     return (_on_day(details, country, dt).where(F.col("science_info").isNotNull() & info.isNotNull())
             .select(F.col("header.request_id").alias("request_id"),
@@ -128,3 +131,42 @@ def response_from_partials(partials: DataFrame) -> DataFrame:
             .agg(F.sum("imps").alias("imps"),
                  F.try_divide(F.sum("ctr_sum"), F.sum("ctr_n")).alias("ctr"),
                  F.try_divide(F.sum("sar_sum"), F.sum("sar_n")).alias("sar")))
+
+
+def predicted_clicks(tracking: DataFrame, details: DataFrame) -> DataFrame:
+    """Each country's requests with an impression: whether they were ``clicked``, and the mean ``prediction`` of their ctr.
+
+    Repeated log rows count once, repeated model outputs are averaged, and null request ids drop.
+    """
+    keys = ["country", "request_id"]
+    seen = (tracking.where(F.col("action_type").isin("AD_IMPRESSION", "CLICK") & F.col("header.request_id").isNotNull())
+            .groupBy("country", F.col("header.request_id").alias("request_id"))
+            .agg(F.max((F.col("action_type") == "CLICK").cast("long")).alias("clicked"), F.max(F.col("action_type") == "AD_IMPRESSION").alias("shown"))
+            .where("shown").drop("shown"))
+    predictions = ad_metrics(details, None).where("ctr is not null").groupBy(*keys).agg(F.avg("ctr").alias("prediction"))
+    return seen.join(predictions, keys, "left")
+
+
+def ctr_calibration(units: DataFrame, ranges: int = 256) -> DataFrame:
+    """Predicted against observed click rate per country and tenth of the predictions.
+
+    A prediction's rank is the number of those that aren't larger, so equal ones share a
+    ``decile``; units without one have a null decile.  Ranks are exact: distinct predictions are
+    counted, cut into ``ranges`` by approximate quantiles, and numbered within each range after
+    the totals of the ranges below.  So no country is sorted in one task.
+    """
+    values = units.where("prediction is not null").groupBy("country", "prediction").agg(F.count("*").alias("n"))
+    edges = values.groupBy("country").agg(F.percentile_approx("prediction", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("edges"))
+    ranged = values.join(F.broadcast(edges), "country").select(  # one row per country
+        "country", "prediction", "n", F.size(F.filter("edges", lambda e: e < F.col("prediction"))).alias("range"))
+    below = Window.partitionBy("country").orderBy("range")
+    ranges_below = (ranged.groupBy("country", "range").agg(F.sum("n").alias("in_range"))
+                    .select(F.col("country").alias("_country"), F.col("range").alias("_range"), (F.sum("in_range").over(below) - F.col("in_range")).alias("below"),
+                            F.sum("in_range").over(Window.partitionBy("country")).alias("all")))
+    rank = F.col("below") + F.sum("n").over(Window.partitionBy("country", "range").orderBy("prediction"))
+    deciles = ranged.join(ranges_below, (F.col("country") == F.col("_country")) & (F.col("range") == F.col("_range"))).select(
+        "country", "prediction", F.ceil(10 * rank / F.col("all")).cast("int").alias("decile"))
+    counts = units.groupBy("country", "prediction").agg(F.count("*").alias("imps"), F.sum("clicked").alias("clicks"))
+    return (counts.join(deciles, ["country", "prediction"], "left").groupBy("country", "decile")
+            .agg(F.sum("imps").alias("imps"), F.sum("clicks").alias("clicks"), (F.sum(F.col("prediction") * F.col("imps")) / F.sum("imps")).alias("predicted"))
+            .withColumn("observed", F.col("clicks") / F.col("imps")))

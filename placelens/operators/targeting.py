@@ -159,3 +159,20 @@ def poi_max_reach(poi_scores: DataFrame, poiids: list[int] | None = None,
     if fencetype is not None:
         poi_scores = poi_scores.where(F.col("fencetype") == fencetype)
     return poi_scores.groupBy("poiid", "fencetype").agg(F.max("aggreqpct").alias("max_aggreqpct"))
+
+
+def target_changes(reach: DataFrame, weeks: list[str]) -> DataFrame:
+    """Which target blocks each brand gained, kept and lost from one week to the next.
+
+    ``reach`` has the cumulative reach of every week code in ``weeks``, which are in order.
+    A block is ``new`` or ``kept`` with the week's score and reach, or ``lost`` with nulls.
+    """
+    following = F.create_map(*[F.lit(x) for pair in zip(weeks, weeks[1:]) for x in pair]) if len(weeks) > 1 else F.lit(None).cast("map<string,string>")
+    keys = ["weekcode", "brandid", "fencetype", "geoblkid"]
+    now = reach.select(*keys, "score", "aggreqpct", F.lit(True).alias("now"), F.lit(False).alias("earlier"))
+    earlier = reach.select(following[F.col("weekcode")].alias("weekcode"), *keys[1:], F.lit(None).cast("double").alias("score"),
+                           F.lit(None).cast("double").alias("aggreqpct"), F.lit(False).alias("now"), F.lit(True).alias("earlier"))
+    status = F.when(~F.col("now"), "lost").when(F.col("earlier"), "kept").otherwise("new")
+    return (now.unionByName(earlier.where("weekcode is not null")).groupBy(*keys)
+            .agg(*[F.max(c).alias(c) for c in ("score", "aggreqpct", "now", "earlier")])
+            .select(*keys, status.alias("status"), "score", "aggreqpct"))

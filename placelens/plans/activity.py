@@ -10,7 +10,7 @@ from placelens.operators import pings as pg
 from placelens.operators import reports
 from placelens.operators import spatial
 from placelens.plans import chains
-from placelens.plans.workspace import Workspace
+from placelens.plans.workspace import SNAPSHOT_WEEKS, SUPPLY_WEEK, Workspace
 from placelens.sources import slices
 
 from placelens.plans.sql import fragments as sqlf
@@ -61,6 +61,14 @@ LOCATE_ALL_SQL = ("WITH pt AS MATERIALIZED (SELECT row_number() OVER () AS rid,
                   "[]) AS polygon_ids FROM pt LEFT JOIN fh USING (rid) "
                   "GROUP BY pt.rid, pt.request_id, pt.latitude, pt.longitude")
 
+REQUEST_CLEANUP_SQL = """
+WITH d AS (SELECT request_id, dt, hour, latitude, longitude, coalesce(latitude IS NOT NULL AND longitude IS NOT NULL
+        AND NOT (latitude = 0 AND longitude = 0), false) AS ok FROM pings),
+r AS (SELECT request_id, count(*) AS deliveries, bool_or(ok) AS clean FROM d GROUP BY request_id)
+SELECT request_id, r.deliveries, CASE WHEN clean THEN 'clean' ELSE 'quarantined' END AS status,
+    min((dt, hour)) FILTER (WHERE ok = clean)[1] AS dt, min((dt, hour)) FILTER (WHERE ok = clean)[2] AS hour
+FROM d JOIN r USING (request_id) GROUP BY ALL"""
+
 
 def trusted_pings(spark: SparkSession, root: str) -> DataFrame:
     """Pings that visit detection trusts, all columns."""
@@ -72,13 +80,13 @@ def confidence_bands(spark: SparkSession, root: str) -> DataFrame:
     return pg.confidence_bands(Workspace.open(spark, root, "confidence_bands").table("pings"))
 
 
-def lean_request_backfill(spark: SparkSession, root: str, country: str = chains.COUNTRY) -> DataFrame:
-    """Rebuild the lean request table for one country over all dates present.
+def lean_request_backfill(spark: SparkSession, root: str, country: str = chains.COUNTRY, **place) -> DataFrame:
+    """Rebuild the lean request table for one country over all dates present, or over ``days``.
 
-    Written partitioned by cntry, dt and hour; only the rebuilt slices are
-    replaced, so a rerun or a resumed run leaves the same table.
+    Written in slices by cntry, dt and hour.  ``place`` is what ``Workspace.open`` takes: with
+    ``out``, a run replaces the slices of its dates in the table kept there.
     """
-    ws = Workspace.open(spark, root, "lean_request_backfill", hour_slices=True)
+    ws = Workspace.open(spark, root, "lean_request_backfill", hour_slices=True, **place)
     chains.source_gaps(ws, country)
     return chains.lean(ws, country)
 
@@ -118,27 +126,26 @@ def locate_all(spark: SparkSession, root: str, limit: int = 10000) -> DataFrame:
     return spatial.locate_all(pts, ws.table("fence_shapes"), out="polygon_ids", limit=limit)
 
 
-def block_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+def block_hourly_counts(spark: SparkSession, root: str, **place) -> DataFrame:
     """Requests per block, device and hour, written partitioned by dt and hour."""
-    return chains.hourly(Workspace.open(spark, root, "block_hourly_counts", hour_slices=True)).select(
+    return chains.hourly(Workspace.open(spark, root, "block_hourly_counts", hour_slices=True, **place)).select(
         "geoblkid", "uid", "dt", "hour", "reqcnt")
 
 
-def block_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+def block_daily_rollup(spark: SparkSession, root: str, **place) -> DataFrame:
     """Hourly counts rolled up to days, with active hours; written partitioned by dt."""
-    return chains.daily(Workspace.open(spark, root, "block_daily_rollup")).select(
+    return chains.daily(Workspace.open(spark, root, "block_daily_rollup", **place)).select(
         "geoblkid", "uid", "dt", "reqcnt", "hourcnt")
 
 
-def block_weekly_rollup(spark: SparkSession, root: str) -> DataFrame:
+def block_weekly_rollup(spark: SparkSession, root: str, **place) -> DataFrame:
     """Daily counts rolled up to Tuesday-to-Monday weeks; written partitioned by week code."""
-    return chains.weekly(Workspace.open(spark, root, "block_weekly_rollup"))
+    return chains.weekly(Workspace.open(spark, root, "block_weekly_rollup", **place))
 
 
-def block_snapshot(spark: SparkSession, root: str, first_week: str = chains.SNAPSHOT_FIRST_WEEK,
-                   last_week: str = chains.SNAPSHOT_LAST_WEEK) -> DataFrame:
+def block_snapshot(spark: SparkSession, root: str, **place) -> DataFrame:
     """Each device's block activity summed over an inclusive week-code range."""
-    return chains.snapshot(Workspace.open(spark, root, "block_snapshot"), first_week, last_week)
+    return chains.snapshot(Workspace.open(spark, root, "block_snapshot", **place))
 
 
 def block_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -146,9 +153,9 @@ def block_stats(spark: SparkSession, root: str) -> DataFrame:
     return chains.block_stats(Workspace.open(spark, root, "block_stats"))
 
 
-def week_supply(spark: SparkSession, root: str, week: str = chains.SUPPLY_WEEK) -> DataFrame:
+def week_supply(spark: SparkSession, root: str, week: str = SUPPLY_WEEK) -> DataFrame:
     """Devices and requests per block in one week."""
-    return chains.supply(Workspace.open(spark, root, "week_supply").within(*week_days(week)), week)
+    return chains.supply(Workspace.open(spark, root, "week_supply", supply_week=week).within(*week_days(week)))
 
 
 def block_user_lists(spark: SparkSession, root: str, day: str = "2016-05-10") -> DataFrame:
@@ -156,20 +163,20 @@ def block_user_lists(spark: SparkSession, root: str, day: str = "2016-05-10") ->
     return act.block_user_lists(chains.daily(Workspace.open(spark, root, "block_user_lists").within(day, day)), day)
 
 
-def block_activity_backfill(spark: SparkSession, root: str) -> DataFrame:
+def block_activity_backfill(spark: SparkSession, root: str, **place) -> DataFrame:
     """End-to-end activity job: lean, hourly, daily, weekly, snapshot and block totals.
 
-    Also writes the report of hourly slices without source data.  Every
-    table is written with partition overwrite, so reruns change nothing.
+    Also writes the report of hourly slices without source data.  At a
+    place ``out``, a second run leaves equal tables.
     """
-    ws = Workspace.open(spark, root, "block_activity_backfill", hour_slices=True)
+    ws = Workspace.open(spark, root, "block_activity_backfill", hour_slices=True, **place)
     chains.source_gaps(ws)
     chains.lean(ws)
     return chains.block_stats(ws)
 
 
-def block_stats_approx(spark: SparkSession, root: str, first_week: str = chains.SNAPSHOT_FIRST_WEEK,
-                       last_week: str = chains.SNAPSHOT_LAST_WEEK) -> DataFrame:
+def block_stats_approx(spark: SparkSession, root: str, first_week: str = SNAPSHOT_WEEKS[0],
+                       last_week: str = SNAPSHOT_WEEKS[1]) -> DataFrame:
     """Approximate distinct devices and exact requests per block, from weekly rows."""
     ws = Workspace.open(spark, root, "block_stats_approx")
     return act.block_stats_approx(chains.weekly(ws), first_week, last_week)
@@ -184,3 +191,14 @@ def align_audiences(spark: SparkSession, root: str, day: str = "2016-05-10") ->
     ws = Workspace.open(spark, root, "align_audiences").within("0001-01-01", day)
     d = chains.daily(ws)
     return act.align_audiences(act.accumulated_audience(d, day), d, day)
+
+
+def request_cleanup(spark: SparkSession, root: str, **place) -> DataFrame:
+    """Merge repeated and retried deliveries into one row per request, and set unlocated requests aside.
+
+    The requests are written with all their ping columns, sliced by status, dt and hour, so the
+    quarantined ones lie apart from the clean ones.
+    """
+    ws = Workspace.open(spark, root, "request_cleanup", **place)
+    merged = ws.save(pg.merge_deliveries(ws.table("pings")), "requests", ["status", "dt", "hour"])
+    return merged.select("request_id", "dt", "hour", "latitude", "longitude", "deliveries", "status")

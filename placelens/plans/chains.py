@@ -9,9 +9,12 @@ an executor loss costs only the current stage.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelens.functions.calendar import week_days, weeks_earlier
 from placelens.operators import activity as act
 from placelens.operators import affinity as aff
 from placelens.operators import feed
@@ -21,12 +24,10 @@ from placelens.operators import targeting as tg
 from placelens.operators import trimming as trim
 from placelens.operators import visits as vis
 from placelens.plans.workspace import Workspace
+from placelens.session import new_run_dir
 from placelens.sources import slices
 
 COUNTRY = "us"
-SNAPSHOT_FIRST_WEEK = "160425160502"
-SNAPSHOT_LAST_WEEK = "160523160530"
-SUPPLY_WEEK = "160509160516"
 
 
 # --- activity -------------------------------------------------------------
@@ -39,7 +40,7 @@ def lean(ws: Workspace, country: str = COUNTRY) -> DataFrame:
     """The lean request table, written slice by slice as it is read."""
     name = f"lean_requests_{country}"
     return ws.once(name, lambda: ws.save(pg.lean_requests(ws.table("pings"), country), name,
-                                         _slice_keys(ws, "cntry"), as_read=True))
+                                         _slice_keys(ws, "cntry"), as_read=True, by_day=True))
 
 
 def source_gaps(ws: Workspace, country: str = COUNTRY, name: str = "source_gaps") -> DataFrame:
@@ -56,7 +57,7 @@ def source_gaps(ws: Workspace, country: str = COUNTRY, name: str = "source_gaps"
 
 def hourly(ws: Workspace) -> DataFrame:
     return ws.once("hourly", lambda: ws.save(
-        act.block_user_hourly(pg.lean_requests(ws.table("pings"), COUNTRY), ws.table("block_shapes")), "block_user_hourly", _slice_keys(ws)))
+        act.block_user_hourly(pg.lean_requests(ws.table("pings"), COUNTRY), ws.table("block_shapes")), "block_user_hourly", _slice_keys(ws), by_day=True))
 
 
 def daily(ws: Workspace) -> DataFrame:
@@ -68,7 +69,8 @@ def weekly(ws: Workspace) -> DataFrame:
                                              ["weekcode"]))
 
 
-def snapshot(ws: Workspace, first: str = SNAPSHOT_FIRST_WEEK, last: str = SNAPSHOT_LAST_WEEK) -> DataFrame:
+def snapshot(ws: Workspace) -> DataFrame:
+    first, last = ws.snapshot_weeks
     name = f"block_snapshot_{first}_{last}"
     return ws.once(name, lambda: ws.save(act.block_user_snapshot(weekly(ws), first, last), name))
 
@@ -77,9 +79,9 @@ def block_stats(ws: Workspace) -> DataFrame:
     return ws.once("block_stats", lambda: ws.save(act.block_stats(snapshot(ws)), "block_stats"))
 
 
-def supply(ws: Workspace, week: str = SUPPLY_WEEK) -> DataFrame:
-    name = "week_supply" if week == SUPPLY_WEEK else f"week_supply_{week}"
-    return ws.once(name, lambda: ws.save(act.week_supply(weekly(ws), week), name))
+def supply(ws: Workspace) -> DataFrame:
+    name = f"week_supply_{ws.supply_week}"
+    return ws.once(name, lambda: ws.save(act.week_supply(weekly(ws), ws.supply_week), name))
 
 
 # --- visits ---------------------------------------------------------------
@@ -88,7 +90,7 @@ def visits(ws: Workspace, country: str = COUNTRY) -> DataFrame:
     name = f"poi_visits_{country}"
     return ws.once(name, lambda: ws.save(
         vis.poi_visits(pg.trusted_pings(ws.table("pings"), country), ws.table("fence_shapes")),
-        name, ["cntry", "dt"]))
+        name, ["cntry", "dt"], by_day=True))
 
 
 def poi_visitors(ws: Workspace) -> DataFrame:
@@ -126,6 +128,14 @@ def reach(ws: Workspace) -> DataFrame:
                                             "cumulative_reach", ["fencetype"]))
 
 
+def reach_after_week(ws: Workspace, week: str, history: int, firsts: DataFrame) -> DataFrame:
+    """Reach as it was when ``week`` had just ended, from ``history`` weeks of activity and the ``first_visits`` so far."""
+    _, end = week_days(week)
+    known = firsts.where(F.col("first_dt") <= F.lit(end).cast("date")).drop("first_dt")
+    return reach(replace(ws, out=new_run_dir(ws.spark, f"reach-{week}"), kept=False, snapshot_weeks=(weeks_earlier(week, history - 1), week), supply_week=week,
+                         _cache={"weekly": weekly(ws), "poi_visitors": known}))
+
+
 def poi_target_scores(ws: Workspace) -> DataFrame:
     return ws.once("poi_target_scores", lambda: ws.save(
         tg.poi_target_scores(poi_block_stats(ws), reach(ws)), "poi_target_scores"))

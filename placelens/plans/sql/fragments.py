@@ -152,11 +152,14 @@ FAMILIES = (
     "feed AS (SELECT p.hashkey, string_agg(b.entry, ',' ORDER BY b.geoblkid) AS scores, p.brandid "
     "FROM blocks b JOIN pois p USING (poiid) WHERE p.hashkey IS NOT NULL GROUP BY p.hashkey, p.brandid)")
 
+# The number under "ctr" in an ad's model output; broken texts give null.
+CTR = ("CASE WHEN json_valid(science_info.info) AND starts_with(ltrim(science_info.info), '{') THEN "
+       "TRY_CAST(json_extract_string(science_info.info, '$.ctr') AS DOUBLE) END")
+
 RESPONSE = ("imp AS (SELECT header.request_id AS request_id, prod_type, country, dt, hour FROM ad_tracking "
             "WHERE country = 'us' AND action_type = 'AD_IMPRESSION'), "
             "met AS (SELECT header.request_id AS request_id, "
-            "CASE WHEN json_valid(science_info.info) AND starts_with(ltrim(science_info.info), '{') THEN "
-            "TRY_CAST(json_extract_string(science_info.info, '$.ctr') AS DOUBLE) END AS ctr, "
+            + CTR + " AS ctr, "
             "CASE WHEN json_valid(science_info.info) AND starts_with(ltrim(science_info.info), '{') THEN "
             "TRY_CAST(json_extract_string(science_info.info, '$.sar') AS DOUBLE) END AS sar, "
             "prod_type, country, dt, hour FROM ad_details WHERE country = 'us' AND science_info IS NOT NULL "

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placelens.operators import targeting as tg
 from placelens.operators import tuning
+from placelens.operators import visits as vis
 from placelens.plans import chains
 from placelens.plans.workspace import Workspace
+from placelens.sources.sliced_table import SlicedTable
 from placelens.sources.text import export_tsv
 
 from placelens.plans.sql import fragments as sqlf
@@ -62,9 +65,9 @@ def eligible_blocks(spark: SparkSession, root: str) -> DataFrame:
     return chains.eligible(Workspace.open(spark, root, "eligible_blocks"))
 
 
-def cumulative_reach(spark: SparkSession, root: str) -> DataFrame:
+def cumulative_reach(spark: SparkSession, root: str, **place) -> DataFrame:
     """Running share of the supply week's requests over each brand's ranked blocks."""
-    return chains.reach(Workspace.open(spark, root, "cumulative_reach"))
+    return chains.reach(Workspace.open(spark, root, "cumulative_reach", **place))
 
 
 def scaled_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -101,16 +104,17 @@ def brand_target_selection(spark: SparkSession, root: str, value: float = 0.001)
     return tg.select_targets(tg.scale_reach(chains.reach(ws)), tg.brand_thresholds(ws.table("pois"), value))
 
 
-def brand_reach_report(spark: SparkSession, root: str) -> DataFrame:
+def brand_reach_report(spark: SparkSession, root: str, **place) -> DataFrame:
     """Flagship job: from raw pings, fences and blocks to each brand's ranked target
     blocks and the share of a week's requests they reach.
 
     Runs the activity chain (with its slice-gap report), visit detection,
     brand and store block statistics, eligibility and cumulative reach.  The
     snapshot, visitor sets and store-block statistics are written for reuse;
-    reach is written partitioned by fence type, replacing earlier output.
+    reach is written partitioned by fence type.  ``place`` may name the weeks to look
+    at (``snapshot_weeks``, ``supply_week``), and ``out``, where a run replaces earlier output.
     """
-    ws = Workspace.open(spark, root, "brand_reach_report")
+    ws = Workspace.open(spark, root, "brand_reach_report", **place)
     chains.source_gaps(ws)
     return chains.reach(ws)
 
@@ -145,3 +149,23 @@ def reach_hit_rate_curve(spark: SparkSession, root: str, cut: str = "2016-05-16"
     past = ws.until(cut)
     return tuning.hit_rate_curve(chains.reach(past), chains.visits(ws), ws.table("pois"),
                                  chains.daily(past), cut)
+
+
+def weekly_target_refresh(spark: SparkSession, root: str, weeks: list[str] | None = None, history: int = 8, **place) -> DataFrame:
+    """Re-run brand targeting for every week, and report the blocks that each brand gains, keeps and loses.
+
+    A week is targeted as if it had just ended: its own requests are the supply, the ``history`` weeks up to
+    it are the snapshot, and visitors are those who came by its last day.  At a place ``out``, a run with
+    ``weeks`` replaces only these; the others are compared as they were.
+    """
+    ws = Workspace.open(spark, root, "weekly_target_refresh", **place)
+    weekly = chains.weekly(ws)
+    firsts = ws.save(vis.first_visits(chains.visits(ws), ws.table("pois")), "first_visits")
+    found = sorted(r["weekcode"] for r in weekly.select("weekcode").distinct().collect())  # one row per week
+    reach = SlicedTable(spark, ws.path("weekly_reach"), ["weekcode"])
+    for week in found if weeks is None else weeks:
+        one = chains.reach_after_week(ws, week, history, firsts).withColumn("weekcode", F.lit(week))
+        reach.replace(one, spark.createDataFrame([(week,)], "weekcode string"))
+    if not reach.exists():
+        return tg.target_changes(chains.reach(ws).withColumn("weekcode", F.lit("")).limit(0), [])
+    return tg.target_changes(reach.read(), found)

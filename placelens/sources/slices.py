@@ -1,8 +1,8 @@
 """Partitioned table scans and writes, and date-slice bookkeeping.
 
-Event tables are sliced by country, date and hour.  Writes replace only
-the slices they rebuild (dynamic partition overwrite), so rerunning or
-resuming a backfill leaves a table exactly as one clean run would.
+Event tables are sliced by country, date and hour.  A backfill replaces only
+the slices it rebuilds, so rerunning or resuming it leaves a table exactly as
+one clean run would.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.sources.sliced_table import SlicedTable
+
 
 def scan_slice(table: DataFrame, country: str | None = None,
                start: _dt.date | str | None = None, end: _dt.date | str | None = None,
@@ -47,15 +49,6 @@ def _writer(df: DataFrame, keys: Sequence[str], files_per_slice: int | None, as_
     return df.write.format("parquet")
 
 
-def append_partitions(df: DataFrame, path: str, keys: Sequence[str] = (),
-                      files_per_slice: int | None = None) -> None:
-    """Append rows; partition values come from the data."""
-    w = _writer(df, keys, files_per_slice).mode("append")
-    if keys:
-        w = w.partitionBy(*keys)
-    w.save(path)
-
-
 def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str],
                          files_per_slice: int | None = None, as_read: bool = False) -> None:
     """Replace the partitions present in ``df`` and keep all others.
@@ -70,22 +63,14 @@ def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str],
      .save(path))
 
 
-def materialize(df: DataFrame, path: str, keys: Sequence[str] = (),
-                if_exists: str = "overwrite", as_read: bool = False) -> DataFrame:
-    """Write ``df`` as a table and return a scan of the written table.
+def materialize(df: DataFrame, path: str, keys: Sequence[str] = (), as_read: bool = False) -> DataFrame:
+    """Write ``df`` as a new table and return a scan of the written table.
 
-    ``if_exists`` is ``overwrite`` (replace the written partitions, or the
-    whole table when unpartitioned) or ``ignore`` (keep an existing table).
     Reading the table back cuts the lineage: later stages restart from
     shared storage, not from the source.
     """
     spark = df.sparkSession
-    if if_exists == "ignore":
-        w = df.write.format("parquet").mode("ignore")
-        if keys:
-            w = w.partitionBy(*keys)
-        w.save(path)
-    elif keys:
+    if keys:
         overwrite_partitions(df, path, keys, as_read=as_read)
     else:
         df.write.format("parquet").mode("overwrite").save(path)
@@ -135,14 +120,14 @@ def date_range_of(df: DataFrame, date_col: str = "dt") -> tuple[str, str] | None
 def backfill(source: DataFrame, step: Callable[[DataFrame], DataFrame], start: str, end: str,
              path: str, keys: Sequence[str], country: str | None = None,
              date_col: str = "dt") -> DataFrame:
-    """Rebuild a derived table over an inclusive date range in one job.
+    """Rebuild a derived table over an inclusive date range in one job, and return the table.
 
-    ``step`` turns the selected source slices into output rows carrying the
-    partition ``keys``.  The write replaces exactly the rebuilt partitions,
-    so a rerun, or a rerun after a stop part way through, leaves the same
-    table as a single clean run; nothing is appended twice.
+    ``step`` turns the selected source slices into output rows carrying the ``keys``, which
+    include ``date_col``.  Exactly the slices of these dates are replaced.  A slice
+    without source rows becomes empty, a second run changes nothing, and a run that
+    stopped has changed nothing either.
     """
-    sliced = scan_slice(source, country, start, end, date_col=date_col)
-    out = step(sliced)
-    overwrite_partitions(out, path, keys)
-    return source.sparkSession.read.schema(out.schema).parquet(path).select(*out.columns)
+    table = SlicedTable(source.sparkSession, path, keys)
+    out = step(scan_slice(source, country, start, end, date_col=date_col))
+    known = table.slices()
+    return table.replace(out, known and scan_slice(known, start=start, end=end, date_col=date_col))
