@@ -9,10 +9,14 @@ with an equal band meet in a bucket.
 Documents with equal sets are merged first.  A bucket first
 only offers the edges of a star around one of its members.  Every edge is
 confirmed on the full sets.  A bucket whose members still belong to several
-components gets more stars, each around another member of its largest component,
-and at last a star around every member outside that component.  So each pair in
-a bucket is either compared or known to be connected, and a large group of
-copies, which the first star joins, never becomes all pairs.
+components gets more stars, each around another member of its largest component.
+
+What the last star leaves open isn't compared pair by pair either.  Two sets differ
+from each other exactly where their differences from the hub differ.  A set that the hub isn't
+linked with differs from it so much that another can only be similar if it
+shares part of that difference.  So members meet on the rare elements of their
+differences, which loses no link, and a large group of copies never becomes
+all pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ from placelens.sources.tables import read_table
 SIMILARITY_PERCENT = 80
 BANDS = 32
 BINS_PER_BAND = 5
-STARS = 3  # of each bucket, before all of its members outside the largest component are compared
+STARS = 3  # of each bucket, before its other members meet on their differences from the last hub
+_STEP = 1.25  # sizes of differences in one class differ by less than this factor
 
 _BINS = BANDS * BINS_PER_BAND
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -148,28 +153,62 @@ def _star(buckets: DataFrame, hubs: DataFrame) -> DataFrame:
             .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct())
 
 
-def _linked_sets(buckets: DataFrame, sets: DataFrame) -> DataFrame | None:
+def _rare_meetings(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that may be similar among ``members`` (hub, id, root, hub_root) of different components.
+
+    For similar sets x and y, with differences dx and dy from their hub's set, dx and dy have at
+    least ``(|dx| + |dy| - (|x| + |y|) / 9) / 2`` elements in common, and that is above 0 if x isn't linked with
+    the hub.  With elements in one order, they then share one among the first of each,
+    all but that many less one.  How many these are depends on the other's size, so a set is
+    entered once for every class of sizes that the other difference may have.
+    """
+    hub, own = sets.toDF("hub", "hub_set"), sets.toDF("id", "set")
+    apart = F.concat(F.array_except("set", "hub_set"), F.array_except("hub_set", "set"))
+    elements = save(members.where("id <> hub").join(own, "id").join(hub, "hub").select(
+        "hub", "id", "root", (F.col("root") != F.col("hub_root")).alias("outside"), F.size("set").alias("n"), F.explode(apart).alias("element")), "differences")
+    often = elements.groupBy("hub", "element").agg(F.count("*").alias("often")).where("often > 1")
+    slack = F.col("n") * (100 / SIMILARITY_PERCENT - 1)  # similar sets don't differ by more
+    step = float(np.log(_STEP))
+    size, other = F.size("apart"), F.exp(F.col("other") * step)
+    found = (elements.join(often, ["hub", "element"], "left").groupBy("hub", "id", "root", "outside", "n")
+             .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("often", F.lit(1)).alias("often"), "element"))).alias("apart"))
+             .withColumn("class", F.floor(F.log(size) / step + 1e-9))
+             .withColumn("other", F.explode(F.sequence(F.floor(F.log(F.greatest(F.lit(1.0), size - slack)) / step), F.floor(F.log(size + slack) / step + 1e-9)))))
+    shared = F.greatest(F.lit(1), F.ceil((size + other - slack) / 2 - 1e-6).cast("int"))
+    # An element that no other member of the group has can't be met.
+    entered = save(found.select("hub", "id", "root", "outside", "n", "class", "other", size.alias("size"),
+                                F.posexplode(F.slice("apart", 1, F.greatest(F.lit(0), size - shared + 1))).alias("place", "x"))
+                   .where("x.often > 1").withColumn("element", F.col("x.element")).drop("x"), "entries")
+    left = entered.where("outside").select("hub", "element", F.col("class").alias("other"), F.col("other").alias("class"),
+                                           *[F.col(c).alias(f"_{c}") for c in ("id", "root", "n", "size", "place")])
+    least = (F.col("size") + F.col("_size") - (F.col("n") + F.col("_n")) * ((100 - SIMILARITY_PERCENT) / (100 + SIMILARITY_PERCENT))) / 2 - 1e-6
+    early = (F.col("place") <= F.col("size") - least) & (F.col("_place") <= F.col("_size") - least)
+    once = (F.col("root") != F.col("_root")) & (~F.col("outside") | (F.col("_id") < F.col("id")))
+    pairs = left.join(entered, ["hub", "element", "class", "other"]).where(once & early)
+    return pairs.select(F.least("_id", "id").alias("a"), F.greatest("_id", "id").alias("b")).distinct()
+
+
+def _linked_sets(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all sets with a similar set among the members (band, id) of their buckets."""
+    def with_roots(rows: DataFrame) -> DataFrame:
+        return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
     links = roots = None
-    for turn in range(STARS + 1):
-        if roots is None:
-            members = buckets.withColumn("root", F.col("id"))
-        else:
-            members = buckets.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    for turn in range(STARS):
+        members = buckets.withColumn("root", F.col("id")) if roots is None else with_roots(buckets)
         parts = members.groupBy("band", "root").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("hub"))
         bands = parts.groupBy("band").agg(
             F.count("*").alias("parts"), F.max_by(F.struct("hub", "root"), F.struct("n", "hub")).alias("main")).where("parts > 1")
         hubs = save(bands.select("band", F.col("main.hub").alias("hub"), F.col("main.root").alias("hub_root")), "hubs")
-        if turn == STARS:
-            hubs = members.join(hubs, "band").where("root <> hub_root").select("band", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
         found = save(_confirmed(_star(members, hubs), sets), "confirmed")
-        if turn == STARS and found.isEmpty():
-            return roots
         links = found if links is None else links.union(found)
         roots = components(links)
-        if turn < STARS:  # a hub has met all others of its bucket
-            buckets = save(members.join(hubs, ["band"]).where("id <> hub").select("band", "id"), "buckets")
-    return roots
+        left = save(members.join(hubs, "band").select("band", "hub", "id"), "buckets")
+        buckets = left.where("id <> hub").select("band", "id")  # a hub has met all others of its bucket
+    # Buckets with the same hub are one group from here on.
+    grouped = with_roots(left.select("hub", "id").distinct()).join(roots.toDF("hub", "hub_root"), "hub", "left").withColumn("hub_root", F.coalesce("hub_root", "hub"))
+    found = save(_confirmed(_rare_meetings(grouped, sets), sets), "confirmed")
+    return roots if found.isEmpty() else components(links.union(found))
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 5) -> DataFrame:
