@@ -74,8 +74,8 @@ def test_lean_backfill_rerun_changes_nothing(spark, sf0001):
     first = slices.backfill(src, pg.lean_requests, "2016-05-01", "2016-05-31", path, ["cntry", "dt"], "us")
     before = sorted(map(tuple, first.collect()), key=str)
     # Rebuild part of the range again, as a resumed run would.
-    slices.backfill(src, pg.lean_requests, "2016-05-10", "2016-05-12", path, ["cntry", "dt"], "us")
-    again = sorted(map(tuple, spark.read.schema(first.schema).parquet(path).select(*first.columns).collect()), key=str)
+    table = slices.backfill(src, pg.lean_requests, "2016-05-10", "2016-05-12", path, ["cntry", "dt"], "us")
+    again = sorted(map(tuple, table.collect()), key=str)
     assert before == again and len(before) == src.where("cntry = 'us' AND loc_score = 'tll'").count()
 
 
