@@ -9,12 +9,17 @@ most one row per block of the map.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.operators.devices import join_blocks_by_device
+from placelens.operators.visits import fence_store
 
 MIN_VISITORS = 20
+EARTH_RADIUS_KM = 6371.0
+DISTANCES_KM = (0, 1, 2, 5, 10, 20, 50)
 
 
 def brand_loyal_visitors(poi_visitors: DataFrame, pois: DataFrame) -> DataFrame:
@@ -128,3 +133,35 @@ def contrast_scores_filtered(evidence: DataFrame, pois: DataFrame, k: int | None
 def contrast_scores_target(evidence: DataFrame, pois: DataFrame) -> DataFrame:
     """Contrast scores for targeting: the filtered rule with ``u > 10`` and no cap."""
     return contrast_scores_filtered(evidence, pois, k=None, min_audience=10)
+
+
+def store_positions(fences: DataFrame) -> DataFrame:
+    """Where each store is: the middle of the bounding box of its on-lot fence, or of its in-store fence if it has no other."""
+    ring = F.col("rings")[0]
+    lon, lat = F.transform(ring, lambda p: p["lon"]), F.transform(ring, lambda p: p["lat"])
+    middle = F.struct(((F.array_min(lon) + F.array_max(lon)) / 2).alias("lon"), ((F.array_min(lat) + F.array_max(lat)) / 2).alias("lat"))
+    return (fences.select(fence_store(F.col("polygon_id")).alias("poiid"), "polygon_id", middle.alias("at"))
+            .groupBy("poiid").agg(F.max_by("at", F.struct("polygon_id", "at")).alias("at")).select("poiid", "at.lon", "at.lat"))
+
+
+def distance_km(lon: Column, lat: Column, to_lon: Column, to_lat: Column) -> Column:
+    """Great-circle distance on a sphere of the Earth's mean radius."""
+    across, up = (F.sin(F.radians(b - a) / 2) for a, b in ((lon, to_lon), (lat, to_lat)))
+    chord = up * up + F.cos(F.radians(lat)) * F.cos(F.radians(to_lat)) * across * across
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
+
+
+def store_distance_profile(loyal: DataFrame, requests: DataFrame, fences: DataFrame, starts_km: Sequence[int] = DISTANCES_KM) -> DataFrame:
+    """How far from each store its loyal visitors are active: devices and requests per distance bucket.
+
+    ``requests`` are lean pings, anywhere.  Those of a device at one position are counted before
+    they meet the stores that it visits.  A bucket has its start and not its end.
+    """
+    seen = (requests.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("uid").isNotNull())
+            .groupBy("uid", F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat")).agg(F.count("*").alias("n")))
+    visitors = loyal.where(F.col("uid").isNotNull()).select("poiid", "uid").join(store_positions(fences), "poiid")
+    met = join_blocks_by_device(visitors, seen, place=("to_lon", "to_lat"))
+    far = distance_km(F.col("lon"), F.col("lat"), F.col("to_lon"), F.col("to_lat"))
+    bucket = F.array_max(F.filter(F.array(*map(F.lit, starts_km)), lambda start: start <= far))
+    return (met.groupBy("poiid", bucket.alias("bucket_km"), "uid").agg(F.sum("n").alias("n"))
+            .groupBy("poiid", "bucket_km").agg(F.count("*").alias("visitors"), F.sum("n").alias("requests")))

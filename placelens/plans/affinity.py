@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators import affinity as aff
+from placelens.operators import pings as pg
 from placelens.operators import trimming as trim
 from placelens.plans import chains
 from placelens.plans.workspace import Workspace
@@ -152,3 +153,22 @@ STORE_AFFINITY_SCORING_SQL = (f"WITH {sqlf.FAMILIES} SELECT poiid, geoblkid, 0 A
                               "UNION ALL SELECT poiid, geoblkid, 1, score, rank FROM w1 UNION ALL "
                               "SELECT poiid, geoblkid, 3, score, rank FROM w3 UNION ALL "
                               "SELECT poiid, geoblkid, 4, score, rank FROM w4")
+
+
+STORE_DISTANCE_PROFILE_SQL = f"""
+WITH {sqlf.VISITS}, loyal AS (SELECT DISTINCT poiid, uid FROM pv WHERE uid IS NOT NULL),
+box AS (SELECT polygon_id % 1000000000 AS poiid, polygon_id, [v.lon FOR v IN rings[1]] AS x, [v.lat FOR v IN rings[1]] AS y FROM fence_shapes),
+pos AS (SELECT poiid, arg_max((list_min(x) + list_max(x)) / 2, polygon_id) AS lon, arg_max((list_min(y) + list_max(y)) / 2, polygon_id) AS lat FROM box GROUP BY poiid),
+far AS (SELECT poiid, uid, 2 * 6371.0 * asin(least(1.0, sqrt(sin(radians(latitude - lat) / 2) ** 2
+        + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2))) AS km
+    FROM loyal JOIN pos USING (poiid) JOIN pings USING (uid)
+    WHERE cntry = 'us' AND loc_score = 'tll' AND too_freq_uid = false AND latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT poiid, list_max([b FOR b IN [0, 1, 2, 5, 10, 20, 50] IF b <= km]) AS bucket_km, count(DISTINCT uid) AS visitors, count(*) AS requests
+FROM far GROUP BY ALL"""
+
+
+def store_distance_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How far from each store its loyal visitors are active, by distance bucket."""
+    ws = Workspace.open(spark, root, "store_distance_profile")
+    requests = pg.countable_pings(pg.lean_requests(ws.table("pings"), chains.COUNTRY))
+    return aff.store_distance_profile(chains.loyal(ws), requests, ws.table("fence_shapes"))
