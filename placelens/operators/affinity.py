@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placelens.functions.geometry import distance_km
 from placelens.operators.devices import join_blocks_by_device
 from placelens.operators.visits import fence_store
 
 MIN_VISITORS = 20
-EARTH_RADIUS_KM = 6371.0
 DISTANCES_KM = (0, 1, 2, 5, 10, 20, 50)
 
 
@@ -144,13 +144,6 @@ def store_positions(fences: DataFrame) -> DataFrame:
             .groupBy("poiid").agg(F.max_by("at", F.struct("polygon_id", "at")).alias("at")).select("poiid", "at.lon", "at.lat"))
 
 
-def distance_km(lon: Column, lat: Column, to_lon: Column, to_lat: Column) -> Column:
-    """Great-circle distance on a sphere of the Earth's mean radius."""
-    across, up = (F.sin(F.radians(b - a) / 2) for a, b in ((lon, to_lon), (lat, to_lat)))
-    chord = up * up + F.cos(F.radians(lat)) * F.cos(F.radians(to_lat)) * across * across
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
-
-
 def store_distance_profile(loyal: DataFrame, requests: DataFrame, fences: DataFrame, starts_km: Sequence[int] = DISTANCES_KM) -> DataFrame:
     """How far from each store its loyal visitors are active: devices and requests per distance bucket.
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelens.functions.bands import confidence_band
+from placelens.functions.geometry import distance_km
+
+HOUR_MS = 60 * 60 * 1000
+DAY_MS = 24 * HOUR_MS
 
 LEAN_COLUMNS = ["r_timestamp", "pub_id", "tsrc_id", "lat", "lon", "uid",
                 "is_repeated_user", "too_freq_uid", "cntry", "dt", "hour"]
@@ -64,3 +68,36 @@ def merge_deliveries(pings: DataFrame) -> DataFrame:
     merged = pings.groupBy(F.col("request_id").alias("_request")).agg(
         F.min_by(F.struct("*"), rank).alias("_ping"), F.count("*").alias("deliveries"), F.max(located).alias("_located"))
     return merged.select("_ping.*", "deliveries", F.when(F.col("_located"), "clean").otherwise("quarantined").alias("status"))
+
+
+def location_audit(pings: DataFrame, most_kmh: float = 1000.0) -> DataFrame:
+    """Publishers' pings that their devices could not have travelled to and from in time.
+
+    A ping is judged if its device was also seen earlier and later, through any publisher.
+    It is implausible if travel needs over ``most_kmh`` between it and each position of the device at the nearest
+    earlier and the nearest later time.  Repeated pings count once.  Neighbours in time are
+    found day by day, with the last and first positions of the days around, so a busy device is
+    spread over tasks.
+    """
+    position = F.struct("latitude", "longitude")
+    moments = (pings.where((F.col("too_freq_uid") == F.lit(False)) & F.col("uid").isNotNull() & F.col("r_timestamp").isNotNull()
+                           & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+               .groupBy("uid", F.col("r_timestamp").alias("t"))
+               .agg(F.collect_set(F.struct("pub_id", "latitude", "longitude")).alias("pings"), F.collect_set(position).alias("at"))
+               .withColumn("day", F.floor(F.col("t") / DAY_MS)))
+    seen = F.struct("t", "at")
+    by_day, within = Window.partitionBy("uid").orderBy("day"), Window.partitionBy("uid", "day").orderBy("t")
+    days = (moments.groupBy("uid", "day").agg(F.min_by(seen, "t").alias("first"), F.max_by(seen, "t").alias("last"))
+            .select("uid", "day", F.lag("last").over(by_day).alias("day_before"), F.lead("first").over(by_day).alias("day_after")))
+    placed = (moments.withColumns({"before": F.lag(seen).over(within), "after": F.lead(seen).over(within)})
+              .join(days, ["uid", "day"])
+              .select("t", F.coalesce("before", "day_before").alias("before"), F.coalesce("after", "day_after").alias("after"), F.explode("pings").alias("ping")))
+
+    def too_far(seen: str) -> Column:
+        hours = F.abs(F.col("t") - F.col(f"{seen}.t")) / HOUR_MS
+        return F.forall(f"{seen}.at", lambda p: distance_km(F.col("ping.longitude"), F.col("ping.latitude"), p["longitude"], p["latitude"]) > most_kmh * hours)
+
+    judged = F.col("before").isNotNull() & F.col("after").isNotNull()
+    return (placed.groupBy(F.col("ping.pub_id").alias("pub_id"))
+            .agg(F.count("*").alias("pings"), F.count_if(judged).alias("judged"), F.count_if(judged & too_far("before") & too_far("after")).alias("implausible"))
+            .withColumn("share", F.try_divide("implausible", "judged")))

@@ -69,6 +69,19 @@ SELECT request_id, r.deliveries, CASE WHEN clean THEN 'clean' ELSE 'quarantined'
     min((dt, hour)) FILTER (WHERE ok = clean)[1] AS dt, min((dt, hour)) FILTER (WHERE ok = clean)[2] AS hour
 FROM d JOIN r USING (request_id) GROUP BY ALL"""
 
+LOCATION_QUALITY_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT pub_id, uid, r_timestamp AS t, latitude AS y, longitude AS x FROM pings WHERE too_freq_uid = false AND uid IS NOT NULL
+    AND r_timestamp IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+m AS (SELECT uid, t, list({'x': x, 'y': y}) AS spots FROM p GROUP BY ALL),
+n AS (SELECT uid, t, lag(t) OVER w AS t0, lag(spots) OVER w AS s0, lead(t) OVER w AS t1, lead(spots) OVER w AS s1 FROM m WINDOW w AS (PARTITION BY uid ORDER BY t)),
+j AS (SELECT pub_id, t0 IS NOT NULL AND t1 IS NOT NULL AS known,
+    [2 * 6371.0 * asin(least(1.0, sqrt(sin(radians(s.y - y) / 2) ** 2 + cos(radians(y)) * cos(radians(s.y)) * sin(radians(s.x - x) / 2) ** 2))) / ((t - t0) / 3600000.0) FOR s IN s0] AS v0,
+    [2 * 6371.0 * asin(least(1.0, sqrt(sin(radians(s.y - y) / 2) ** 2 + cos(radians(y)) * cos(radians(s.y)) * sin(radians(s.x - x) / 2) ** 2))) / ((t1 - t) / 3600000.0) FOR s IN s1] AS v1
+    FROM p JOIN n USING (uid, t))
+SELECT pub_id, count(*) AS pings, count(*) FILTER (WHERE known) AS judged,
+    count(*) FILTER (WHERE known AND list_min(v0) > 1000 AND list_min(v1) > 1000) AS implausible,
+    count(*) FILTER (WHERE known AND list_min(v0) > 1000 AND list_min(v1) > 1000) / nullif(count(*) FILTER (WHERE known), 0) AS share FROM j GROUP BY pub_id"""
+
 
 def trusted_pings(spark: SparkSession, root: str) -> DataFrame:
     """Pings that visit detection trusts, all columns."""
@@ -202,3 +215,8 @@ def request_cleanup(spark: SparkSession, root: str, **place) -> DataFrame:
     ws = Workspace.open(spark, root, "request_cleanup", **place)
     merged = ws.save(pg.merge_deliveries(ws.table("pings")), "requests", ["status", "dt", "hour"])
     return merged.select("request_id", "dt", "hour", "latitude", "longitude", "deliveries", "status")
+
+
+def location_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Publishers that report positions which a device could not have travelled to and from in time."""
+    return pg.location_audit(Workspace.open(spark, root, "location_quality_audit").table("pings"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from placelens.functions.geometry import distance_km
 from placelens.operators import affinity as aff
+from placelens.operators.pings import location_audit
 from placelens.plans.refresh import TABLES, refresh_from_tables, slice_report
 from placelens.plans.response import LOGS, log_gaps
 from placelens.plans.workspace import Workspace
@@ -30,7 +32,7 @@ def test_corrected_days_give_the_tables_of_corrected_pings(spark, sf0001):
 
 
 def test_distance_buckets_hold_every_request(spark):
-    assert abs(spark.range(1).select(aff.distance_km(*map(F.lit, (0.0, 0.0, 90.0, 0.0)))).first()[0] - 6371 * 3.141592653589793 / 2) < 1e-6
+    assert abs(spark.range(1).select(distance_km(*map(F.lit, (0.0, 0.0, 90.0, 0.0)))).first()[0] - 6371 * 3.141592653589793 / 2) < 1e-6
     ring = [[(0.0, 0.0), (0.0, 0.02), (0.02, 0.02), (0.0, 0.0)]]
     fences = spark.createDataFrame([(1, [[(5.0, 5.0), (6.0, 6.0)]]), (1_000_000_001, ring)], "polygon_id long, rings array<array<struct<lon:double,lat:double>>>")
     loyal = spark.createDataFrame([(9, 1, "u"), (9, 1, "v"), (9, 1, None)], "brandid long, poiid long, uid string")
@@ -43,3 +45,14 @@ def test_distance_buckets_hold_every_request(spark):
 def test_log_gaps_name_the_missing_logs(spark):
     found = spark.createDataFrame([(log, "2016-05-09", h) for h in (1, 2) for log in LOGS[:h + 1]], "log string, dt string, hour int")
     assert [tuple(r) for r in log_gaps(found).collect()] == [("2016-05-09", 1, ["ad_requests"])]
+
+
+def test_jumps_are_judged_by_both_neighbours(spark):
+    hour, day = 3_600_000, 24 * 3_600_000
+    # Invented pings of one device: it stays at 0, is reported 20 degrees off for an hour, and moves on past midnight.
+    rows = [(1, "u", 0, 0.0), (1, "u", hour, 0.0), (2, "u", 2 * hour, 20.0), (2, "u", 2 * hour, 20.0), (1, "u", 3 * hour, 0.0),
+            (1, "u", day + hour, 20.0), (3, "u", day + 2 * hour, 0.0), (None, "u", day + 3 * hour, 20.0), (3, "v", 5, 0.0), (3, "v", 5, 50.0), (3, None, 5, 0.0), (3, "v", 6, 99.0)]
+    pings = spark.createDataFrame(rows, "pub_id int, uid string, r_timestamp long, latitude double").withColumns(
+        {"longitude": F.lit(0.0), "too_freq_uid": F.lit(False)})
+    found = {r["pub_id"]: tuple(r)[1:] for r in location_audit(pings).collect()}
+    assert found == {1: (4, 3, 0, 0.0), 2: (1, 1, 1, 1.0), 3: (3, 1, 1, 1.0), None: (1, 0, 0, None)}
