@@ -102,6 +102,27 @@ def test_short_repeated_lines_go(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "\nsecond", 3: "third"}
 
 
+def test_repeated_sentences_equal_a_plain_scan(spark):
+    chosen = random.Random(5)
+    sentences = [" ".join(chosen.choice(WORDS) for _ in range(chosen.choice((1, 4, 12)))) + chosen.choice(".!?") for _ in range(60)]
+    rows = [(i, "".join(chosen.choice(sentences).title() + chosen.choice((" ", "\n", "\n\n")) for _ in range(chosen.randrange(9))).rstrip()) for i in range(40)]
+    for least in (1, 60):
+        seen, want = set(), {}
+        for i, text in rows:
+            spans, run = [], []
+            for m in [*re.finditer(r"[^.!?]*[.!?]", text), None]:
+                unit = m and " ".join(m[0].lower().split())
+                if m and unit in seen:
+                    run.append((m.end() - len(m[0].lstrip()), len(m[0].lstrip())))
+                    continue
+                spans += run if sum(n for _, n in run) >= least else []
+                run = []
+                seen.add(unit)
+            want[i] = spans
+        found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_bytes=least).collect()
+        assert {r["doc_id"]: [tuple(s) for s in r["removed"]] for r in found} == want
+
+
 def test_fingerprints(docs, texts):
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_neighbours(docs).collect()}
     order = sorted(texts)
