@@ -176,3 +176,34 @@ def target_changes(reach: DataFrame, weeks: list[str]) -> DataFrame:
     return (now.unionByName(earlier.where("weekcode is not null")).groupBy(*keys)
             .agg(*[F.max(c).alias(c) for c in ("score", "aggreqpct", "now", "earlier")])
             .select(*keys, status.alias("status"), "score", "aggreqpct"))
+
+
+def target_visit_lift(week: DataFrame, reach: DataFrame, earlier: DataFrame, visitors: DataFrame) -> DataFrame:
+    """How much more often devices seen in a brand's target blocks go on to visit it than other devices.
+
+    ``week`` has the (uid, geoblkid) pairs in which devices were seen, ``reach`` the target blocks,
+    ``earlier`` the brand visitors known when these were chosen, and ``visitors`` those of all dates.
+    Known visitors are left out.  Only devices with a mark (seen in a target, known, visited) are
+    listed for a brand; the other devices of the week are the rest of the control group.
+    """
+    keys = ["brandid", "fencetype"]
+    targets = reach.where(F.col("brandid").isNotNull()).select(*keys, "geoblkid")
+    brands = targets.select(*keys).distinct()
+    seen = week.where(F.col("uid").isNotNull()).select("uid", "geoblkid")
+    devices = seen.select("uid").distinct()
+
+    def marked(rows: DataFrame, mark: str) -> DataFrame:
+        return rows.select("uid", *keys, *[F.lit(m == mark).alias(m) for m in ("seen", "known", "came")])
+
+    marks = marked(seen.join(targets, "geoblkid").select("uid", *keys).distinct(), "seen")
+    for rows, mark in ((earlier, "known"), (visitors, "came")):
+        marks = marks.unionByName(marked(rows.join(brands, keys, "left_semi").join(devices, "uid", "left_semi"), mark))
+    per_device = marks.groupBy("uid", *keys).agg(*[F.max(m).alias(m) for m in ("seen", "known", "came")])
+    counts = per_device.groupBy(*keys).agg(
+        F.count_if(F.col("known")).alias("known"), F.count_if(~F.col("known") & F.col("seen")).alias("targeted"),
+        F.count_if(~F.col("known") & F.col("seen") & F.col("came")).alias("targeted_visitors"),
+        F.count_if(~F.col("known") & ~F.col("seen") & F.col("came")).alias("control_visitors"))
+    sizes = (brands.join(counts, keys, "left").na.fill(0)
+             .withColumn("control", devices.agg(F.count("*")).scalar() - F.col("known") - F.col("targeted")))
+    rates = [F.try_divide(F.col(f"{group}_visitors").cast("double"), F.col(group)) for group in ("targeted", "control")]
+    return sizes.select(*keys, "targeted", "control", "targeted_visitors", "control_visitors", F.try_divide(*rates).alias("lift"))

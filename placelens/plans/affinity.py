@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelens.operators import affinity as aff
+from placelens.operators import homes
 from placelens.operators import pings as pg
 from placelens.operators import trimming as trim
 from placelens.plans import chains
@@ -172,3 +173,19 @@ def store_distance_profile(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace.open(spark, root, "store_distance_profile")
     requests = pg.countable_pings(pg.lean_requests(ws.table("pings"), chains.COUNTRY))
     return aff.store_distance_profile(chains.loyal(ws), requests, ws.table("fence_shapes"))
+
+
+STORE_TRADE_AREAS_SQL = f"""
+WITH {sqlf.HOURLY}, {sqlf.VISITS}, loyal AS (SELECT DISTINCT poiid, uid FROM pv WHERE uid IS NOT NULL),
+l AS (SELECT geoblkid, uid, timezone('America/Chicago', timezone('UTC', CAST(dt AS TIMESTAMP) + hour * INTERVAL 1 HOUR)) AS t FROM hourly WHERE uid IS NOT NULL),
+n AS (SELECT uid, geoblkid, count(DISTINCT CAST(t AS DATE)) AS nights FROM l WHERE hour(t) >= 22 OR hour(t) < 6 GROUP BY ALL),
+home AS (SELECT uid, geoblkid FROM n QUALIFY row_number() OVER (PARTITION BY uid ORDER BY nights DESC, geoblkid) = 1),
+a AS (SELECT poiid, geoblkid, count(*) AS visitors FROM loyal JOIN home USING (uid) GROUP BY ALL)
+SELECT *, visitors / (SELECT sum(visitors) FROM a x WHERE x.poiid = a.poiid) AS share,
+    visitors / (SELECT count(*) FROM home h WHERE h.geoblkid = a.geoblkid) AS penetration FROM a"""
+
+
+def store_trade_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Where each store's customers live, and its share of each block's residents."""
+    ws = Workspace.open(spark, root, "store_trade_areas")
+    return homes.store_trade_areas(chains.loyal(ws), ws.save(homes.home_blocks(chains.hourly(ws)), "home_blocks"))

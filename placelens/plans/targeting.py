@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelens.operators import reach_plan
 from placelens.operators import targeting as tg
 from placelens.operators import tuning
 from placelens.operators import visits as vis
 from placelens.plans import chains
-from placelens.plans.workspace import Workspace
+from placelens.plans.workspace import SUPPLY_WEEK, Workspace
 from placelens.sources.sliced_table import SlicedTable
 from placelens.sources.text import export_tsv
 
@@ -169,3 +172,38 @@ def weekly_target_refresh(spark: SparkSession, root: str, weeks: list[str] | Non
     if not reach.exists():
         return tg.target_changes(chains.reach(ws).withColumn("weekcode", F.lit("")).limit(0), [])
     return tg.target_changes(reach.read(), found)
+
+
+def target_visit_lift(spark: SparkSession, root: str, cut: str = "2016-05-16", week: str = SUPPLY_WEEK) -> DataFrame:
+    """Whether targeting works: later visits by devices seen in target blocks, against other devices.
+
+    Target blocks are chosen from pings dated up to ``cut``; the devices are those active in ``week``.
+    """
+    ws = Workspace.open(spark, root, "target_visit_lift")
+    known = chains.visits(ws).where(F.col("dt") <= F.lit(cut).cast("date"))
+    past = replace(ws.within("0001-01-01", cut), _cache={f"poi_visits_{chains.COUNTRY}": known})
+    seen = chains.weekly(past).where(F.col("weekcode") == week)
+    return tg.target_visit_lift(seen, chains.reach(past), chains.brand_visitors(past), chains.brand_visitors(ws))
+
+
+def brand_reach_plan(spark: SparkSession, root: str, share: float = 0.05) -> DataFrame:
+    """The blocks that reach the most of each brand's visitors for at most ``share`` of the week's requests."""
+    ws = Workspace.open(spark, root, "brand_reach_plan")
+    sets = ws.save(reach_plan.visitor_blocks(chains.brand_visitors(ws), chains.snapshot(ws), chains.supply(ws)), "visitor_blocks")
+    return reach_plan.brand_reach_plan(sets, chains.supply(ws), ws.save, share)
+
+
+_PAST = f"WITH pings AS (SELECT * FROM main.pings WHERE dt <= '2016-05-16'), {sqlf.TARGETING}"
+TARGET_VISIT_LIFT_SQL = f"""
+WITH cr AS ({_PAST} SELECT * FROM cr), bv AS ({_PAST} SELECT * FROM bv), weekly AS ({_PAST} SELECT * FROM weekly),
+bv2 AS (WITH {sqlf.VISITS} SELECT * FROM bv),
+d AS (SELECT DISTINCT uid FROM weekly WHERE weekcode = '160509160516' AND uid IS NOT NULL),
+b AS (SELECT DISTINCT brandid, fencetype FROM cr WHERE brandid IS NOT NULL),
+hit AS (SELECT DISTINCT brandid, fencetype, uid FROM cr JOIN weekly USING (geoblkid) WHERE weekcode = '160509160516'),
+m AS (SELECT b.*, (b.brandid, b.fencetype, d.uid) IN (SELECT (brandid, fencetype, uid) FROM hit WHERE brandid IS NOT NULL AND uid IS NOT NULL) AS t,
+        (b.brandid, b.fencetype, d.uid) IN (SELECT (brandid, fencetype, uid) FROM bv2 WHERE brandid IS NOT NULL AND uid IS NOT NULL) AS c
+    FROM b CROSS JOIN d WHERE (b.brandid, b.fencetype, d.uid) NOT IN (SELECT (brandid, fencetype, uid) FROM bv WHERE brandid IS NOT NULL AND uid IS NOT NULL)),
+n AS (SELECT brandid, fencetype, count(*) FILTER (t) AS targeted, count(*) FILTER (NOT t) AS control,
+        count(*) FILTER (t AND c) AS targeted_visitors, count(*) FILTER (c AND NOT t) AS control_visitors FROM m GROUP BY ALL)
+SELECT *, CASE WHEN targeted > 0 AND control > 0 AND control_visitors > 0
+    THEN (targeted_visitors / targeted) / (control_visitors / control) END AS lift FROM n"""
