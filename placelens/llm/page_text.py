@@ -6,8 +6,8 @@ that all its streams match.  Two streams are aligned; texts that differ become
 slots, groups that follow each other become one repeated group, and what only one
 side has becomes optional.  Texts that are still literal in the wrapper and stand on
 many pages with different articles belong to the template.  The article is then what stands in the page's
-article element, or else in none of the elements for menus, adverts and the like,
-without the template's texts.
+article element, or else in none of the elements for menus, adverts and the like
+and isn't one of the template's texts.
 
 Wrappers are merged within each task first and then by host, so a host's
 pages are never brought together.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from zlib import crc32
@@ -48,9 +49,21 @@ _ASIDE_WORDS = frozenset(
     "related recommended newsletter subscribe signup login search toolbar widget pagination".split())
 
 
+def _labels(name: str, words: str) -> set[str]:
+    """What the names of an element say about it.
+
+    An article's classes often describe its topic or state, as in ``tag-social``, ``ad-free`` or
+    ``comments-open``, so only whole names count there.
+    """
+    if name in ("html", "body"):
+        return set()
+    return {w.strip("-_") for w in words.split()} if name == "article" else set(re.split(r"[^a-z]+", words))
+
+
 def read_blocks(page: str) -> Iterator[tuple[str, int, str]]:
     """The blocks of a page: the element they stand in, 0 aside, 1 plain, 2 in main, 3 in an article, and their text."""
-    stack, text = [("", 1)], []
+    stack, text = [("", 1, "")], []
+    opened: Counter[str] = Counter()  # how often each name is in the stack
     for found in _TOKEN.finditer(page):
         if found[8] is not None:
             text.append(found[8])
@@ -60,34 +73,36 @@ def read_blocks(page: str) -> Iterator[tuple[str, int, str]]:
             continue
         if name not in _INLINE:
             if text:
-                yield *stack[-1], " ".join(html.unescape("".join(text)).split())
+                yield *stack[-1][:2], " ".join(html.unescape("".join(text)).split())
             text = []
         if found[2] or found[5]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0].partition(".")[0] == name:
+            for k in range(len(stack) - 1, 0, -1) if opened[name] else ():
+                if stack[k][2] == name:
                     if name in _INLINE and text and stack[k][1] != stack[k - 1][1]:
-                        yield *stack[-1], " ".join(html.unescape("".join(text)).split())
+                        yield *stack[-1][:2], " ".join(html.unescape("".join(text)).split())
                         text = []
+                    opened.subtract(closed for _, _, closed in stack[k:])
                     del stack[k:]
                     break
         elif name not in _VOID:
             attributes = found[4] or found[7] or ""
             words = re.sub(r"\d+", "", " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower())
-            while name not in _INLINE and len(stack) > 1 and (stack[-1][0].partition(".")[0] in _INLINE | {"p"} or stack[-1][0].partition(".")[0] == name in _ENDS_ITSELF):
-                stack.pop()
+            while name not in _INLINE and len(stack) > 1 and (stack[-1][2] in _INLINE or stack[-1][2] == "p" or stack[-1][2] == name in _ENDS_ITSELF):
+                opened[stack.pop()[2]] -= 1
             place = stack[-1][1]
-            if name in _ASIDE or name == "header" and place < 3 or _ASIDE_WORDS & set(re.split(r"[^a-z]+", words)) and name not in ("html", "body"):
+            if name in _ASIDE or name == "header" and place < 3 or _ASIDE_WORDS & _labels(name, words):
                 place = 0
             elif place and (name == "article" or "articlebody" in words):
                 place = 3
             elif place and (name == "main" or "main" in words.split()):
                 place = max(place, 2)
             if place != stack[-1][1] and name in _INLINE and text:
-                yield *stack[-1], " ".join(html.unescape("".join(text)).split())
+                yield *stack[-1][:2], " ".join(html.unescape("".join(text)).split())
                 text = []
-            stack.append((f"{name}.{words}" if words else name, place))
+            stack.append((f"{name}.{words}" if words else name, place, name))
+            opened[name] += 1
     if text:
-        yield *stack[-1], " ".join(html.unescape("".join(text)).split())
+        yield *stack[-1][:2], " ".join(html.unescape("".join(text)).split())
 
 
 # An item of a wrapper: "", "?" (optional), "+" (repeated) or "?+"; its element; a hash of its text, or 0 for a slot.
@@ -197,8 +212,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, template: frozenset[tuple[str, int]] = frozenset()) -> str:
-    """The article of a page: its blocks joined by one space, without those of the template (element, hash)."""
-    blocks = [(place, text) for element, place, text in read_blocks(page) if text and place and (element, crc32(text.encode()) or 1) not in template]
+    """The article of a page: its blocks joined by one space.
+
+    Blocks of the template (element, hash) go, except in an article element: pages of one
+    kind share headings such as "Ingredients", which belong to each article.
+    """
+    blocks = [(place, text) for element, place, text in read_blocks(page)
+              if text and place and (place == 3 or (element, crc32(text.encode()) or 1) not in template)]
     return _article(blocks)
 
 

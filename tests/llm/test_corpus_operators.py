@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -191,6 +192,21 @@ def test_page_text_keeps_rare_blocks(spark):
     assert found == {i: prose(i, 9) + (" Only here" if i == 5 else "") if i < 24 else prose(99, 9) + " Copied" for i in range(40)}
 
 
+def test_articles_keep_their_own_words(spark):
+    """Invented recipe pages share a heading in the article and a notice outside; classes tell topics, and comments are left out."""
+    rows = [(i, f"http://a/{i}", f"<article class='post {c}'><h1>{prose(i, 3)}</h1><h2>Ingredients</h2><p>{prose(i, 9)}</p><article class='comment'>No</article></article>")
+            for i, c in enumerate(["tag-social", "ad-free", "comments-open"] * 5)]
+    rows += [(i, f"http://b/{i}", f"<div><i>x</i><p>{prose(i, 9)}</p></div><div><h4>Shop now</h4></div>") for i in range(20, 40)]
+    found = {r["id"]: r["text"] for r in page_text.extract_text(spark.createDataFrame(rows, "id int, url string, html string")).collect()}
+    assert found == {i: f"{prose(i, 3)} Ingredients {prose(i, 9)}" if i < 15 else prose(i, 9) for i, _, _ in rows}
+
+
+def test_stray_end_tags_take_no_time():
+    started = time.process_time()
+    assert page_text.main_text("<div>" * 30000 + "text" + "</section>" * 30000) == "text"
+    assert time.process_time() - started < 5
+
+
 def test_subword_ids_of_chunks_are_those_of_the_whole(docs, texts):
     model = subwords.read_model()
     whole = subwords._processor(model)
