@@ -70,6 +70,30 @@ def test_plans_equal_adding_one_block_at_a_time(spark, tmp_path, share):
     assert found == want
 
 
+@pytest.mark.parametrize("most_entries, passes", [(10_000, 1), (60, None)])
+def test_long_plans_take_few_passes(spark, tmp_path, most_entries, passes):
+    chosen = random.Random(3)
+    of = {b: {chosen.randrange(400) for _ in range(chosen.randrange(1, 12))} for b in range(200)}
+    cost = {b: chosen.randrange(1, 9) for b in of}
+    seen = defaultdict(list)
+    for b, visitors in of.items():
+        for u in visitors:
+            seen[u].append(b)
+    written = []
+
+    def save(df, name):
+        written.append(name)
+        df.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{tmp_path}/{name}")
+
+    sets = save(spark.createDataFrame([(1, blocks, 1) for blocks in seen.values()], "brandid long, blocks array<long>, n long"), "sets")
+    plan = reach_plan.brand_reach_plan(sets, spark.createDataFrame(list(cost.items()), "geoblkid long, reqcnt long"), save, 0.3, most_entries)
+    want = greedy_plan(of, cost, int(sum(cost.values()) * 0.3))
+    assert [tuple(r)[1:] for r in plan.orderBy("rank").collect()] == want and len(want) > 3 * reach_plan.BATCH
+    found = sum(name.startswith("plan") for name in written)
+    assert found == passes if passes else found > 1
+
+
 def lloyd(points: np.ndarray, k: int, seed: int) -> float:
     """Total squared distance after moving ``k`` randomly chosen means until they stay."""
     means = points[np.random.default_rng(seed).choice(len(points), k, replace=False)]
