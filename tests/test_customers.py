@@ -136,3 +136,23 @@ def test_lift_counts_every_device_of_the_week_once(spark):
     schema = "brandid long, uid string, fencetype string"
     found = tg.target_visit_lift(week, reach, spark.createDataFrame(earlier, schema), spark.createDataFrame(later, schema)).collect()
     assert sorted(map(tuple, found)) == [(5, "onlot", 2, 3, 1, 1, 1.5), (6, "onlot", 0, 6, 0, 0, None)]
+
+
+def test_lift_with_more_brands_than_bits_in_a_number(spark):
+    chosen = random.Random(5)
+    week = {(f"u{chosen.randrange(60)}", chosen.randrange(40)) for _ in range(150)}
+    reach = {(b, kind, chosen.randrange(40)) for b in range(150) for kind in ("instore", "onlot") for _ in range(3)}
+    later = {(chosen.randrange(150), f"u{chosen.randrange(70)}", chosen.choice(["instore", "onlot"])) for _ in range(2000)}
+    earlier = set(chosen.sample(sorted(later), 700))
+    schema = "brandid long, uid string, fencetype string"
+    lift = tg.target_visit_lift(spark.createDataFrame(sorted(week), "uid string, geoblkid long"),
+                                spark.createDataFrame(sorted(reach), "brandid long, fencetype string, geoblkid long"),
+                                spark.createDataFrame(sorted(earlier), schema), spark.createDataFrame(sorted(later), schema))
+    want = {}
+    for brand, kind in {r[:2] for r in reach}:
+        blocks = {g for b, k, g in reach if (b, k) == (brand, kind)}
+        others = {u for u, _ in week if (brand, u, kind) not in earlier}
+        targeted = {u for u, g in week if g in blocks} & others
+        came = {u for u in others if (brand, u, kind) in later}
+        want[brand, kind] = len(targeted), len(others - targeted), len(came & targeted), len(came - targeted)
+    assert {(r["brandid"], r["fencetype"]): tuple(r)[2:6] for r in lift.collect()} == want
