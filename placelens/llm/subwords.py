@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,12 +40,16 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def text_ids(encoder: sentencepiece.SentencePieceProcessor, texts: pa.Array) -> pa.Array:
+    """The ids of each text, kept as 32-bit numbers from text to text: as Python's own they would take ten times the memory."""
+    return pa.array([np.array(encoder.encode(x.as_py()) if x.is_valid else [], np.int32) for x in texts], pa.list_(pa.int32()))
+
+
 def encode(text: Column, model: bytes) -> Column:
     """The ids of each text as the model's own encoder gives them; null and empty texts have none."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _processor(model)
-        return pa.array([encoder.encode(t) if t else [] for t in (x.as_py() for x in texts)], pa.list_(pa.int32()))
+        return text_ids(_processor(model), texts)
     return ids(text)
 
 

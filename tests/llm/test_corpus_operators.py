@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,3 +235,14 @@ def test_empty_tables(none, spark):
     assert subwords.encode_texts(none, subwords.read_model()).count() == 0
     assert page_text.extract_text(none.selectExpr("text html", "source url")).count() == 0
     assert toxicity.score_toxicity(none, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
+
+
+def test_ids_of_a_batch_take_little_memory():
+    encoder = subwords._processor(subwords.read_model())
+    texts = pa.array([f"{i} river stones under bright morning light " * 100 for i in range(300)] + [None, ""])
+    tracemalloc.start()
+    found = subwords.text_ids(encoder, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[5].as_py() == encoder.encode(texts[5].as_py()) and found[300].as_py() == found[301].as_py() == []
+    assert peak < 10 * len(found.flatten())
