@@ -66,7 +66,9 @@ WITH d AS (SELECT request_id, dt, hour, latitude, longitude, coalesce(latitude I
         AND NOT (latitude = 0 AND longitude = 0), false) AS ok FROM pings),
 r AS (SELECT request_id, count(*) AS deliveries, bool_or(ok) AS clean FROM d GROUP BY request_id)
 SELECT request_id, r.deliveries, CASE WHEN clean THEN 'clean' ELSE 'quarantined' END AS status,
-    min((dt, hour)) FILTER (WHERE ok = clean)[1] AS dt, min((dt, hour)) FILTER (WHERE ok = clean)[2] AS hour
+    min((dt, hour)) FILTER (WHERE ok = clean)[1] AS dt, min((dt, hour)) FILTER (WHERE ok = clean)[2] AS hour,
+    arg_min({'y': latitude, 'x': longitude}, (dt, hour)) FILTER (WHERE ok = clean)['y'] AS latitude,
+    arg_min({'y': latitude, 'x': longitude}, (dt, hour)) FILTER (WHERE ok = clean)['x'] AS longitude
 FROM d JOIN r USING (request_id) GROUP BY ALL"""
 
 LOCATION_QUALITY_AUDIT_SQL = """
